@@ -8,8 +8,6 @@ deviations) reach the driver.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -201,7 +199,3 @@ def lexicographic_order(centers: list[list[float]]) -> list[list[float]]:
 def euclidean_distances(features: list[str], centers: list[list[float]], prefix: str = "distance_") -> dict[str, Column]:
     """Columns distance_i: Euclidean (not squared) distance of each row to centre i."""
     return {f"{prefix}{i}": F.sqrt(squared_distance(features, c)) for i, c in enumerate(centers)}
-
-
-def has_finite(values: list[float]) -> bool:
-    return all(math.isfinite(v) for v in values)

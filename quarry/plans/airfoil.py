@@ -7,16 +7,18 @@ measurements, scales each by its training standard deviation and regresses
 the sound level on them, evaluates it on the held-out runs, and saves the
 fitted pipeline for scoring new designs.
 
-Counting rows raw, de-duplicated and clean takes no extra scans: the three
-counts are observed while the clean table is written.
+Counting rows raw, de-duplicated and clean takes no extra scan of the
+input: the counts come from the grouped rows that the clean table is
+written from.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import cleaning, metrics, models
@@ -97,21 +99,23 @@ def clean_runs(runs: DataFrame) -> DataFrame:
 def store_clean_runs(runs: DataFrame, path: str) -> dict[str, int]:
     """Write the clean runs as Parquet (failing if `path` exists) and return the audit counts.
 
-    Rows are grouped by all columns once; the number of raw rows, distinct
-    rows and distinct complete rows are observed on the grouped rows while
-    the clean rows are written, in the same job.
+    Rows are grouped by all columns once (a single shuffle). The grouped
+    rows are kept (memory, spilling to disk) while the clean rows are
+    written, and the three counts are then taken from them without reading
+    the input again.
     """
-    groups = cleaning.distinct_row_counts(runs)
-    audit = Observation("airfoil_cleaning_audit")
-    observed = groups.observe(
-        audit,
-        F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("rows_raw"),
-        F.count(F.lit(1)).alias("rows_deduplicated"),
-        F.count_if(F.col("_complete")).alias("rows_clean"),
-    )
-    clean = observed.filter(F.col("_complete")).drop("_copies", "_complete")
-    write_parquet(cleaning.rename_columns(clean, {RAW_LABEL: LABEL}), path)
-    return {k: int(v) for k, v in audit.get.items()}
+    groups = cleaning.distinct_row_counts(runs).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        clean = groups.filter(F.col("_complete")).drop("_copies", "_complete")
+        write_parquet(cleaning.rename_columns(clean, {RAW_LABEL: LABEL}), path)
+        counts = groups.agg(
+            F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("rows_raw"),
+            F.count(F.lit(1)).alias("rows_deduplicated"),
+            F.count_if(F.col("_complete")).alias("rows_clean"),
+        ).first()
+    finally:
+        groups.unpersist()
+    return {k: int(counts[k]) for k in ("rows_raw", "rows_deduplicated", "rows_clean")}
 
 
 @dataclass

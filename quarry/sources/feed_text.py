@@ -27,14 +27,6 @@ MAX_BROADCAST_SPLITS = 200_000
 FEED_TEXT_SCHEMA = T.StructType([T.StructField("value", T.StringType(), True)])
 
 
-def _filesystem(root: str):
-    import pyarrow.fs as pafs
-
-    if "://" in root or root.startswith("file:"):
-        return pafs.FileSystem.from_uri(root)
-    return pafs.LocalFileSystem(), root
-
-
 def write_feed_files(lines: DataFrame, root: str) -> int:
     """Write each feed_file's lines as a text file below `root`; return the file count.
 
@@ -49,8 +41,12 @@ def write_feed_files(lines: DataFrame, root: str) -> int:
 
     def write_partition(batches):
         import pandas as pd
+        import pyarrow.fs as pafs
 
-        fs, base = _filesystem(root)
+        if "://" in root or root.startswith("file:"):
+            fs, base = pafs.FileSystem.from_uri(root)
+        else:
+            fs, base = pafs.LocalFileSystem(), root
         current, stream, written = None, None, []
         try:
             for batch in batches:
