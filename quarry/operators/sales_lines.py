@@ -11,9 +11,9 @@ numbers must be plain decimal numerals. A line is *valid* when it parses and
 has ``sales > 0`` and ``price > 0``; revenue and stock are not checked.
 Every non-header line is either valid or rejected with exactly one reason.
 
-All of this is column expressions over the line column: the work is one
-narrow, code-generated projection with no shuffle, and filters on the result
-are planned together with the scan.
+All of this is column expressions over the line column: narrow,
+code-generated projections with no shuffle. The header filter is pushed
+into the scan.
 """
 
 from __future__ import annotations
@@ -60,36 +60,52 @@ def drop_header(lines: DataFrame, header: str = SALES_HEADER, line_col: str = "l
     return lines.filter(~is_header(F.col(line_col), header))
 
 
-def _field(parts: Column, position: int) -> Column:
-    return F.get(parts, position - 1)
-
-
 def with_line_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add the split fields, the parse verdict and the rejection reason of each line.
 
     Adds the typed columns of ``PARSED_COLUMNS`` (null unless the line
     parses), ``parsed`` and ``reason`` (null for a valid line).
+
+    The work is staged in three projections (split once, then pick fields,
+    then validate each number once) so that no expression is evaluated more
+    than once per line and every stage stays inside generated code.
     """
-    parts = F.split(F.col(line_col), ",", -1)
-    enough = F.size(parts) >= MIN_FIELDS
+    split = lines.withColumn("_parts", F.split(F.col(line_col), ",", -1))
+    picked = split.withColumns(
+        {
+            "_n_fields": F.size("_parts"),
+            **{f"_t_{name}": F.get(F.col("_parts"), pos - 1) for name, pos in TEXT_FIELDS.items()},
+            **{f"_s_{name}": F.get(F.col("_parts"), pos - 1) for name, pos in NUMBER_FIELDS.items()},
+        }
+    ).drop("_parts")
+    valued = picked.withColumns(
+        {
+            f"_v_{name}": F.when(is_decimal_numeral(F.col(f"_s_{name}")), F.trim(F.col(f"_s_{name}")).try_cast("double"))
+            for name in NUMBER_FIELDS
+        }
+    ).drop(*[f"_s_{name}" for name in NUMBER_FIELDS])
+
+    enough = F.col("_n_fields") >= MIN_FIELDS
     numerals_ok = F.lit(True)
-    for pos in NUMBER_FIELDS.values():
-        numerals_ok = numerals_ok & F.coalesce(is_decimal_numeral(_field(parts, pos)), F.lit(False))
-    parsed = enough & numerals_ok
-
-    fields: dict[str, Column] = {}
-    for name, pos in TEXT_FIELDS.items():
-        fields[name] = F.when(parsed, _field(parts, pos))
-    for name, pos in NUMBER_FIELDS.items():
-        fields[name] = F.when(parsed, F.trim(_field(parts, pos)).try_cast("double"))
-
-    positive = (fields["sales"] > 0) & (fields["price"] > 0)
+    for name in NUMBER_FIELDS:
+        numerals_ok = numerals_ok & F.col(f"_v_{name}").isNotNull()
+    judged = valued.withColumn("_parsed", enough & numerals_ok)
+    parsed = F.col("_parsed")
+    positive = (F.col("_v_sales") > 0) & (F.col("_v_price") > 0)
     reason = (
         F.when(~enough, F.lit(REASON_TOO_FEW_FIELDS))
-        .when(~numerals_ok, F.lit(REASON_BAD_NUMBER))
+        .when(~parsed, F.lit(REASON_BAD_NUMBER))
         .when(~positive, F.lit(REASON_NOT_POSITIVE))
     )
-    return lines.withColumns({**{c: fields[c] for c in PARSED_COLUMNS}, "parsed": parsed, "reason": reason})
+    fields = {name: F.when(parsed, F.col(f"_t_{name}")) for name in TEXT_FIELDS}
+    fields.update({name: F.when(parsed, F.col(f"_v_{name}")) for name in NUMBER_FIELDS})
+    record = F.struct(*[fields[c].alias(c) for c in PARSED_COLUMNS], parsed.alias("parsed"), reason.alias("reason"))
+    helpers = ["_n_fields", "_parsed", *[f"_t_{n}" for n in TEXT_FIELDS], *[f"_v_{n}" for n in NUMBER_FIELDS]]
+    # The record leaves through a generator: a later filter on its fields
+    # cannot be pushed below it, so the parse runs once per line instead of
+    # being inlined into the filter condition.
+    keep = [c for c in judged.columns if c not in helpers]
+    return judged.select(*keep, F.inline(F.array(record)))
 
 
 def parse_sales_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:

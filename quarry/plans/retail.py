@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from quarry.operators import feed_files, retail_reports, sales_lines
 from quarry.operators.report_text import print_sections, report_text_lines, titled_sections
 from quarry.operators.sampling import sample_rows
-from quarry.session import join_path, new_path, read_table
+from quarry.session import join_path, new_path, read_table, spread
 from quarry.sources.feed_text import read_feed_folder, write_feed_files
 from quarry.sources.tables import pair_line, write_parquet, write_text_folders
 
@@ -28,7 +28,8 @@ FEED_TABLE = "shop_sales_lines"
 
 
 def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, FEED_TABLE)
+    """Raw feed lines, spread over all task slots when the table has few row groups."""
+    return spread(read_table(spark, data_dir, FEED_TABLE))
 
 
 def valid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
