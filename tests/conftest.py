@@ -26,16 +26,15 @@ TABLES = [
 
 @pytest.fixture(scope="session")
 def spark():
-    checkpoint = tempfile.mkdtemp(prefix="quarry-tests-")
     session = build_session(
         "local[4]",
         app_name="quarry-tests",
         shuffle_partitions=4,
-        extra={"spark.ui.showConsoleProgress": "false", "spark.checkpoint.dir": checkpoint},
+        extra={"spark.ui.showConsoleProgress": "false"},
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(checkpoint)
+    if not (session.sparkContext.getCheckpointDir() or session.conf.get("spark.checkpoint.dir", None)):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quarry-tests-"))
     yield session
     session.stop()
 
