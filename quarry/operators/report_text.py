@@ -7,7 +7,7 @@ are rounded half-to-even to two places from their exact decimal values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.formatting import plain_decimal_text, quotient_half_even, report_line, round_half_even
@@ -65,15 +65,22 @@ def titled_sections(text_lines: DataFrame) -> DataFrame:
 
 
 def print_sections(text_lines: DataFrame, rows_per_report: int = 20) -> None:
-    """Print the head of every report section; the full text is in the written folders."""
+    """Print the head of every report section; the full text is in the written folders.
+
+    One job fetches at most `rows_per_report` lines per report (first keys
+    in order), so what reaches the driver is bounded.
+    """
+    first = Window.partitionBy("report").orderBy("group_key")
+    head = (
+        text_lines.withColumn("_n", F.row_number().over(first))
+        .filter(F.col("_n") <= rows_per_report)
+        .select("report", "_n", "text")
+        .collect()
+    )
+    by_report: dict[str, list] = {}
+    for row in head:
+        by_report.setdefault(row.report, []).append(row)
     for report, title in SECTION_TITLES.items():
-        head = (
-            text_lines.filter(F.col("report") == report)
-            .orderBy("group_key")
-            .limit(rows_per_report)
-            .select("text")
-            .collect()
-        )
         print(f"\n{title}\n{'=' * len(title)}")
-        for row in head:
+        for row in sorted(by_report.get(report, []), key=lambda r: r["_n"]):
             print(row.text)

@@ -316,7 +316,8 @@ def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resent_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed_files.resent_feed_files(feed_lines(spark, data_dir))
+    """Re-sent files; the per-line work is light, so the scan is used as stored."""
+    return feed_files.resent_feed_files(read_table(spark, data_dir, FEED_TABLE))
 
 
 def late_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
