@@ -31,6 +31,11 @@ def round_half_even(value: Column, scale: int = 2) -> Column:
     return F.bround(value, scale)
 
 
+def round_measures(df, cols: list[str], scale: int = 2):
+    """Half-to-even rounding of the given columns for display; stored results stay unrounded."""
+    return df.withColumns({c: F.bround(F.col(c), scale) for c in cols})
+
+
 def quotient_half_even(numerator: Column, denominator: Column, scale: int = 2) -> Column:
     """numerator / denominator rounded half-to-even to `scale` places, computed exactly.
 

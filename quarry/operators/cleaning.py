@@ -41,6 +41,11 @@ def distinct_complete_rows(df: DataFrame) -> DataFrame:
     return drop_duplicates(drop_missing(df))
 
 
+def select_columns(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Project the named columns, in the given order."""
+    return df.select(*[F.col(f"`{c}`") for c in cols])
+
+
 def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
     """Rename columns in place; names not present are ignored."""
     return df.withColumnsRenamed(mapping)

@@ -121,6 +121,25 @@ def linear_prediction(coefficients: dict[str, float], intercept: float) -> Colum
     return expr
 
 
+def predict_points(model: PipelineModel, points: DataFrame) -> DataFrame:
+    """Score new, unlabelled feature rows; they must carry exactly the model's features."""
+    features = model.stages[0].getInputCols()
+    present = [c for c in points.columns if c in features]
+    if sorted(present) != sorted(features):
+        raise ValueError(f"points must have exactly the model's features {features}, found {present}")
+    return model.transform(points)
+
+
+def save_model(model: PipelineModel, path: str) -> None:
+    """Store a fitted pipeline, replacing any earlier copy at `path`."""
+    model.write().overwrite().save(path)
+
+
+def load_model(path: str) -> PipelineModel:
+    """Reload a stored pipeline for scoring."""
+    return PipelineModel.load(path)
+
+
 def null_if_nan(col: Column) -> Column:
     return F.when(~F.isnan(col), col)
 

@@ -55,8 +55,18 @@ def is_header(line: Column, header: str = SALES_HEADER) -> Column:
     return line == F.lit(header)
 
 
-def drop_header(lines: DataFrame, header: str = SALES_HEADER, line_col: str = "line") -> DataFrame:
-    """Remove every line equal to the header, wherever it occurs in a file."""
+def drop_header(lines: DataFrame, header: str | None = SALES_HEADER, line_col: str = "line") -> DataFrame:
+    """Remove every line equal to the header, wherever it occurs in a file.
+
+    With ``header=None`` the header is taken to be the first line of the
+    input (one small job that stops after a row); with several files, pass
+    the header explicitly, since which line comes first is not defined.
+    """
+    if header is None:
+        first = lines.select(line_col).first()
+        if first is None:
+            return lines
+        header = first[0]
     return lines.filter(~is_header(F.col(line_col), header))
 
 
@@ -118,10 +128,17 @@ def parse_sales_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFr
     return with_line_fields(drop_header(lines)).select(*keep, *PARSED_COLUMNS, "parsed")
 
 
-def valid_sales_rows(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Parsed lines with positive sales and price; no de-duplication."""
+def valid_sales_rows(lines: DataFrame, keep: list[str] | None = None, strict: bool = False) -> DataFrame:
+    """Parsed lines with positive sales and price; no de-duplication.
+
+    In strict mode a line that cannot be parsed fails the job instead of
+    being dropped (lines that parse but are not positive are still dropped).
+    """
     keep = keep if keep is not None else ["feed_file", "line_no"]
     classified = with_line_fields(drop_header(lines))
+    if strict:
+        failure = F.raise_error(F.concat(F.lit("unparseable feed line: "), F.col("line")))
+        classified = classified.filter(F.when(F.col("parsed"), F.lit(True)).otherwise(failure.cast("boolean")))
     return classified.filter(F.col("reason").isNull() & F.col("parsed")).select(*keep, *PARSED_COLUMNS)
 
 

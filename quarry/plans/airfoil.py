@@ -137,9 +137,9 @@ def run_noise_model(spark: SparkSession, data_dir: str) -> NoiseModelRun:
     clean = keyed_split(spark.read.parquet(clean_path), "run_id", seed=SPLIT_SEED)
     fitted = models.fit_linear(clean.filter("is_train"), FEATURES, LABEL, scale=True)
     model_path = join_path(root, "noise_model")
-    fitted.write().overwrite().save(model_path)
+    models.save_model(fitted, model_path)
     print(models.describe_pipeline(fitted, LABEL))
-    reloaded = PipelineModel.load(model_path)
+    reloaded = models.load_model(model_path)
     return NoiseModelRun(counts, clean_path, model_path, reloaded, clean)
 
 
@@ -230,7 +230,7 @@ def design_candidate_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     A candidate with a missing feature keeps its row with a null prediction.
     """
     run = run_noise_model(spark, data_dir)
-    model = PipelineModel.load(run.model_path)
+    model = models.load_model(run.model_path)
     candidates = read_table(spark, data_dir, CANDIDATES_TABLE)
     scored = model.transform(candidates).select(
         "candidate_id", "component", models.null_if_nan(F.col("prediction")).alias("predicted_sound_level_db")

@@ -202,15 +202,6 @@ def _two_feature_fit(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Pip
     return stored, model, train_rows, test_rows
 
 
-def score_cases(model: PipelineModel, cases: DataFrame) -> DataFrame:
-    """Score new feature rows; each case must have exactly the model's features."""
-    features = model.stages[0].getInputCols()
-    missing = [f for f in features if f not in cases.columns]
-    if missing or len(features) != len([c for c in cases.columns if c in features]):
-        raise ValueError(f"cases must have exactly the model's features {features}; missing {missing}")
-    return model.transform(cases)
-
-
 def mileage_two_feature_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Horsepower and weight model on an exact 30% test split, with the 100 hp / 2000 lb estimate."""
     stored, model, train_rows, test_rows = _two_feature_fit(spark, data_dir)
@@ -238,4 +229,4 @@ def mileage_what_if_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     cases = spark.createDataFrame(
         [(hp, w) for hp in WHAT_IF_HORSEPOWER for w in WHAT_IF_WEIGHT], "horsepower int, weight int"
     )
-    return score_cases(model, cases).select("horsepower", "weight", F.col("prediction").alias("predicted_mpg"))
+    return models.predict_points(model, cases).select("horsepower", "weight", F.col("prediction").alias("predicted_mpg"))

@@ -44,6 +44,16 @@ def pair_line(key: Column, *values: Column) -> Column:
     return F.concat(F.lit("("), python_text(key), F.lit(", "), inner, F.lit(")"))
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """One row per text line (column ``line``) of the files below `path`; a line feed ends a line."""
+    return spark.read.option("lineSep", "\n").text(path).withColumnRenamed("value", "line")
+
+
+def write_report_text(df: DataFrame, path: str, key: str, values: list[str]) -> None:
+    """Store a report as lines ``('key', (a, b))`` or ``('key', a)``; fails if `path` exists."""
+    df.select(pair_line(F.col(key), *[F.col(v) for v in values]).alias("text")).write.mode("errorifexists").text(path)
+
+
 def write_text_folders(lines: DataFrame, root: str, folder_col: str, text_col: str = "text") -> None:
     """Write text lines into one sub-folder per value of `folder_col`; fails if `root` exists."""
     lines.select(folder_col, text_col).write.mode("errorifexists").partitionBy(folder_col).text(root)

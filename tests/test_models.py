@@ -165,3 +165,11 @@ def test_segmentation_laws(spark, tiny_dir):
     sizes = segmentation.kmeans_cluster_sizes(spark, tiny_dir).collect()
     assert sum(r.row_count for r in sizes) == segmentation.kept_accounts(spark, tiny_dir).count()
     assert all(r.row_count > 0 for r in sizes)
+
+
+def test_points_must_match_model_features(spark):
+    df = spark.createDataFrame([(0.0, 0.0, 1.0), (1.0, 0.0, 3.0), (0.0, 1.0, -2.0)], "x1 double, x2 double, y double")
+    model = models.fit_linear(df, ["x1", "x2"], "y")
+    with pytest.raises(ValueError):
+        models.predict_points(model, spark.createDataFrame([(5.4,)], "x1 double"))
+    assert models.predict_points(model, spark.createDataFrame([(1.0, 1.0)], "x1 double, x2 double")).count() == 1

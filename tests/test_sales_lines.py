@@ -143,3 +143,31 @@ def test_late_lines(spark):
     )
     got = [(r.line_no, r.days_late) for r in feed_files.late_sales_lines(df, 7).collect()]
     assert got == [(1, 19)]
+
+
+def test_strict_mode_raises_on_unparseable_line(lines):
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        sales_lines.valid_sales_rows(lines, strict=True).collect()
+    clean = lines.filter(F.col("line_no").isin(1, 2, 4))
+    assert sales_lines.valid_sales_rows(clean.filter(F.col("feed_file") == "a.csv"), strict=True).count() == 2
+
+
+def test_header_from_first_line(spark):
+    df = spark.createDataFrame([("h1,h2",), ("a,b",), ("h1,h2",)], "line string")
+    assert [r.line for r in sales_lines.drop_header(df.coalesce(1), header=None).collect()] == ["a,b"]
+
+
+def test_report_text_round_trip(spark):
+    import tempfile
+
+    from quarry.sources.tables import read_lines, write_report_text
+
+    report = spark.createDataFrame([("P1", 3.0, 15.25), ("it's", 0.5, -1.0)], "k string, s double, r double")
+    path = tempfile.mkdtemp(prefix="quarry-report-") + "/sales"
+    write_report_text(report, path, "k", ["s", "r"])
+    assert sorted(r.line for r in read_lines(spark, path).collect()) == ["(\"it's\", (0.5, -1.0))", "('P1', (3.0, 15.25))"]
+    with pytest.raises(Exception):
+        write_report_text(report, path, "k", ["s"])
