@@ -202,6 +202,31 @@ SELECT feed_file, line_no, product_id, store_id, date, received_at, days_late FR
 ) t WHERE days_late > 7
 """
 
+DAILY_STORE_SALES_SQL = f"""
+SELECT store_id, CAST(TRY_STRPTIME(date, '%Y-%m-%d') AS DATE) AS sale_date,
+       CAST(SUM(sales_d) AS DOUBLE) AS total_sales, CAST(SUM(revenue_d) AS DOUBLE) AS total_revenue,
+       COUNT(*) AS line_count
+FROM ({VALID_SALES_ROWS_SQL}) v
+WHERE regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_STRPTIME(date, '%Y-%m-%d') IS NOT NULL
+GROUP BY 1, 2
+"""
+
+FEED_ARRIVAL_LAG_PROFILE_SQL = f"""
+WITH v AS (
+  SELECT CAST(timezone('UTC', received_at) AS DATE) AS arrival_date,
+         CASE WHEN regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+              THEN CAST(timezone('UTC', received_at) AS DATE) - CAST(TRY_STRPTIME(date, '%Y-%m-%d') AS DATE) END AS lag
+  FROM ({VALID_SALES_ROWS_SQL}) r
+)
+SELECT arrival_date, COUNT(*) AS valid_rows,
+       COUNT(*) FILTER (WHERE lag <= 0) AS on_time,
+       COUNT(*) FILTER (WHERE lag BETWEEN 1 AND 7) AS late_1_7,
+       COUNT(*) FILTER (WHERE lag BETWEEN 8 AND 30) AS late_8_30,
+       COUNT(*) FILTER (WHERE lag > 30) AS late_over_30,
+       COUNT(*) FILTER (WHERE lag IS NULL) AS undated
+FROM v GROUP BY arrival_date
+"""
+
 RESENT_FEED_FILES_SQL = """
 WITH files AS (
   SELECT feed_file, MIN(received_at) AS received_at, COUNT(*) AS line_count,
@@ -325,6 +350,17 @@ def late_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_files.late_sales_lines(valid, allowed_days=7)
 
 
+def daily_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units, revenue and valid lines per store and sale date: the batch view of daily revenue."""
+    return feed_files.daily_store_sales(valid_rows(spark, data_dir))
+
+
+def feed_arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival date, valid rows by lateness: on time, 1-7, 8-30, over 30 days, undated."""
+    valid = sales_lines.valid_sales_rows(feed_lines(spark, data_dir), keep=["feed_file", "line_no", "received_at"])
+    return feed_files.arrival_lag_profile(valid)
+
+
 def sample_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five feed lines drawn at random with seed 42, the same for any partitioning."""
     lines = feed_lines(spark, data_dir).select("feed_file", "line_no", "received_at", "line")

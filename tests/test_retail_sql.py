@@ -26,6 +26,8 @@ EXACT = [
     ("late_sales_lines", retail.LATE_SALES_LINES_SQL),
     ("resent_feed_files", retail.RESENT_FEED_FILES_SQL),
     ("retail_sales_reports", retail.RETAIL_SALES_REPORTS_SQL),
+    ("daily_store_sales", retail.DAILY_STORE_SALES_SQL),
+    ("feed_arrival_lag_profile", retail.FEED_ARRIVAL_LAG_PROFILE_SQL),
 ]
 
 
