@@ -201,7 +201,7 @@ def top_products_by_revenue(valid: DataFrame, n: int = 10) -> DataFrame:
     return top.select(w.cast("int").alias("rank"), "product_id", "total_revenue")
 
 
-def approx_median_price_by_product(valid: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_median_price_by_product(valid: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate median price per product with a rank error of about n / accuracy.
 
     The quantile sketch is merged across tasks, so a product with very many
