@@ -392,7 +392,8 @@ def retail_sales_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     One scan of the feed feeds one aggregation that yields every report and
     the per-partition row counts of the valid rows. The stored result is then
     written as ('key', (sales, revenue)) text folders, one per report, and as
-    formatted text sections; existing output folders are never overwritten.
+    formatted text sections in the same write; existing output folders are
+    never overwritten.
     """
     measures, profile = _store_report_measures(spark, data_dir)
     print("Valid rows per partition:")
@@ -401,18 +402,28 @@ def retail_sales_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
     reports = retail_reports.reports_from_measures(measures)
     pairs = reports.select(
+        F.lit("pairs").alias("kind"),
         "report",
+        F.lit(2).alias("part"),
+        "group_key",
         F.when(F.col("total_sales").isNotNull(), pair_line(F.col("group_key"), F.col("total_sales"), F.col("total_revenue")))
         .when(F.col("avg_price").isNotNull(), pair_line(F.col("group_key"), F.col("avg_price")))
         .otherwise(pair_line(F.col("group_key"), F.col("total_stock")))
         .alias("text"),
     )
-    out = new_path(spark, "retail_reports")
-    write_text_folders(pairs, join_path(out, "pairs"), "report")
-
     text_lines = report_text_lines(measures)
-    sections = titled_sections(text_lines).orderBy("report", "part", "group_key")
-    write_text_folders(sections, join_path(out, "formatted"), "report")
+    formatted = titled_sections(text_lines).select(F.lit("formatted").alias("kind"), "report", "part", "group_key", "text")
+    # One sorted write produces both outputs: <out>/kind=pairs/report=<name>/ holds the
+    # ('key', (sales, revenue)) lines, <out>/kind=formatted/report=<name>/ the titled section.
+    out = new_path(spark, "retail_reports")
+    (
+        pairs.unionByName(formatted)
+        .orderBy("kind", "report", "part", "group_key")
+        .select("kind", "report", "text")
+        .write.mode("errorifexists")
+        .partitionBy("kind", "report")
+        .text(out)
+    )
     print_sections(text_lines)
     return reports
 
