@@ -37,7 +37,7 @@ def valid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference SQL (standard SQL with list functions): valid rows of the feed.
+# Cross-check SQL (standard SQL with list functions): valid rows of the feed.
 # --------------------------------------------------------------------------
 
 VALID_SALES_ROWS_SQL = r"""

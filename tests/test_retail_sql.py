@@ -1,4 +1,4 @@
-"""Retail jobs on the sample tables against their reference SQL."""
+"""Retail jobs on the sample tables against their cross-check SQL."""
 
 from __future__ import annotations
 
