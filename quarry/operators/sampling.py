@@ -8,7 +8,7 @@ is partitioned differently.
 from __future__ import annotations
 
 import bisect
-import math
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,6 +56,12 @@ def keyed_split(df: DataFrame, key: str, seed: int = 42, train_fraction: float =
     return df.withColumn("is_train", md5_below(seed, F.col(key), train_fraction))
 
 
+def exact_ceil(fraction: float, n: int) -> int:
+    """ceil(fraction * n) computed exactly for the decimal value of `fraction` (0.3 means 3/10)."""
+    ratio = Fraction(str(fraction))
+    return -((-n * ratio.numerator) // ratio.denominator)
+
+
 def _ascending_nulls_first(cols: list[str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in cols]
 
@@ -85,7 +91,7 @@ def exact_split(
         (r["_bucket"], r["count"]) for r in hashed.groupBy("_bucket").count().collect()
     )
     n = sum(c for _, c in counts)
-    k = math.ceil(test_fraction * n - 1e-9)
+    k = exact_ceil(test_fraction, n)
     if k <= 0 or k >= n:
         return df.withColumn("is_test", F.lit(k >= n and n > 0))
 

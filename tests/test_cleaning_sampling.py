@@ -121,3 +121,10 @@ def test_preview_rows_come_from_input(spark, tiny_dir):
     preview = mileage.car_specs_preview(spark, tiny_dir)
     assert preview.count() == 5
     assert preview.exceptAll(mileage.cars(spark, tiny_dir)).count() == 0
+
+
+def test_exact_ceil_uses_decimal_fraction():
+    from quarry.operators.sampling import exact_ceil
+
+    assert [exact_ceil(0.3, n) for n in (0, 1, 10, 11, 392)] == [0, 1, 3, 4, 118]
+    assert exact_ceil(0.3, 10**15) == 3 * 10**14
