@@ -75,7 +75,8 @@ def write_feed_files(lines: DataFrame, root: str) -> int:
 
 def _relative_path(file_path, root: str):
     marker = urlparse(root).path.rstrip("/") + "/"
-    decoded = F.url_decode(file_path)
+    # File paths come as URIs (%-escaped); a literal '+' must not become a space.
+    decoded = F.url_decode(F.regexp_replace(file_path, r"\+", "%2B"))
     return F.substring(decoded, F.instr(decoded, F.lit(marker)) + F.lit(len(marker)), 1 << 30)
 
 

@@ -103,3 +103,17 @@ def test_reports_job_matches_single_reports(spark, tiny_dir):
     single = retail.sales_by_store(spark, tiny_dir)
     got = reports.filter(F.col("report") == "sales_by_store").select("group_key", "total_sales", "total_revenue")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, single.collect()))
+
+
+def test_feed_text_names_with_spaces_and_plus(spark):
+    import tempfile
+
+    from quarry.sources.feed_text import read_feed_folder, write_feed_files
+
+    # Made-up feed files whose names need escaping in URIs.
+    rows = [("feed/a b/x+y.csv", 1, "first"), ("feed/a b/x+y.csv", 2, ""), ("feed/a b/x+y.csv", 3, "ü,ß"),
+            ("feed/100%/z.csv", 1, "only")]
+    df = spark.createDataFrame(rows, "feed_file string, line_no long, line string")
+    root = tempfile.mkdtemp(prefix="quarry-feed-")
+    assert write_feed_files(df, root) == 2
+    assert sorted(map(tuple, read_feed_folder(spark, root).collect())) == sorted(rows)
