@@ -73,7 +73,20 @@ def exact_split(
     test_fraction: float = 0.3,
     tie_columns: list[str] | None = None,
 ) -> DataFrame:
-    """Add `is_test`: exactly ceil(test_fraction * n) rows come first in hash order.
+    """Add `is_test`: exactly ceil(test_fraction * n) rows come first in hash order (see `exact_split_sized`)."""
+    return exact_split_sized(df, key, seed, test_fraction, tie_columns)[0]
+
+
+def exact_split_sized(
+    df: DataFrame,
+    key: str,
+    seed: int,
+    test_fraction: float = 0.3,
+    tie_columns: list[str] | None = None,
+) -> tuple[DataFrame, int, int]:
+    """`df` with `is_test`, and the numbers of test and training rows.
+
+    Exactly ceil(test_fraction * n) rows come first in hash order.
 
     Rows are ordered by the MD5 of '<seed>:<key>', ties by `tie_columns`
     ascending with nulls first. Instead of sorting all rows, a histogram of
@@ -93,7 +106,7 @@ def exact_split(
     n = sum(c for _, c in counts)
     k = exact_ceil(test_fraction, n)
     if k <= 0 or k >= n:
-        return df.withColumn("is_test", F.lit(k >= n and n > 0))
+        return df.withColumn("is_test", F.lit(k >= n and n > 0)), k, n - k
 
     cumulative, total = [], 0
     for _, c in counts:
@@ -113,12 +126,4 @@ def exact_split(
     order = [F.col("_h").asc(), *_ascending_nulls_first(tie_columns), F.col("_salt").asc()]
     ranked = with_global_rank(inside, order, "_rank").withColumn("is_test", F.col("_rank") <= F.lit(need))
     cols = [*df.columns, "is_test"]
-    return outside.select(*cols).unionByName(ranked.select(*cols))
-
-
-def split_counts(split: DataFrame, flag: str) -> tuple[int, int]:
-    """(rows with flag true, rows with flag false) in one aggregation."""
-    row = split.agg(F.count_if(F.col(flag)).alias("t"), F.count_if(~F.col(flag)).alias("f")).first()
-    return int(row["t"]), int(row["f"])
-
-
+    return outside.select(*cols).unionByName(ranked.select(*cols)), k, n - k

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import cleaning, metrics, models
 from quarry.operators.retail_reports import value_counts
-from quarry.operators.sampling import exact_split, split_counts
+from quarry.operators.sampling import exact_split_sized
 from quarry.session import new_path, read_table
 
 PATIENTS_TABLE = "patient_screenings"
@@ -71,12 +71,10 @@ def split_patients(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int,
     """
     table = patients(spark, data_dir)
     complete = table.dropna(how="any", subset=[LABEL, *FEATURES])
-    split = exact_split(complete, "patient_id", seed=SPLIT_SEED, test_fraction=0.3)
+    split, test_rows, train_rows = exact_split_sized(complete, "patient_id", seed=SPLIT_SEED, test_fraction=0.3)
     path = new_path(spark, "patient_split")
     split.write.parquet(path)
-    stored = spark.read.parquet(path)
-    test_rows, train_rows = split_counts(stored, "is_test")
-    return stored, train_rows, test_rows
+    return spark.read.parquet(path), train_rows, test_rows
 
 
 def fit_outcome_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, PipelineModel, int, int]:
@@ -136,8 +134,8 @@ def diabetes_classification_job(spark: SparkSession, data_dir: str) -> DataFrame
     table = patients(spark, data_dir)
     shape = cleaning.table_shape(table).first()
     print(f"input: {shape.row_count} rows, {shape.column_count} columns")
-    for row in value_counts(table, LABEL).orderBy("rank").collect():
-        print(f"outcome {row[LABEL]}: {row.row_count} rows")
+    for row in table.groupBy(LABEL).count().orderBy(LABEL).collect():
+        print(f"outcome {row[LABEL]}: {row['count']} rows")
     stored, model, train_rows, test_rows = fit_outcome_model(spark, data_dir)
     scored = _predictions(model, stored.filter("is_test"))
     scores = metrics.classification_metrics(scored, LABEL)

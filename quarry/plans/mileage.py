@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 
 from quarry.operators import cleaning, metrics, models
 from quarry.operators.retail_reports import value_counts
-from quarry.operators.sampling import exact_split, keyed_split, physical_identity, preview, sample_rows, split_counts
+from quarry.operators.sampling import (
+    exact_split,
+    exact_split_sized,
+    keyed_split,
+    physical_identity,
+    preview,
+    sample_rows,
+)
 from quarry.session import new_path, read_table
 from quarry.sources.delimited import export_csv, infer_csv_schema
 
@@ -193,11 +200,10 @@ def mileage_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def _two_feature_fit(spark: SparkSession, data_dir: str) -> tuple[DataFrame, PipelineModel, int, int]:
     table = cars(spark, data_dir)
     complete = _complete(table, [LABEL, *TWO_FEATURES])
-    split = exact_split(complete, "car_id", seed=SPLIT_SEED, test_fraction=0.3)
+    split, test_rows, train_rows = exact_split_sized(complete, "car_id", seed=SPLIT_SEED, test_fraction=0.3)
     path = new_path(spark, "car_split")
     split.write.parquet(path)
     stored = spark.read.parquet(path)
-    test_rows, train_rows = split_counts(stored, "is_test")
     model = models.fit_linear(stored.filter(~F.col("is_test")), TWO_FEATURES, LABEL)
     return stored, model, train_rows, test_rows
 
