@@ -211,6 +211,27 @@ def lloyd_refine(data: DataFrame, features: list[str], centers: list[list[float]
     return current
 
 
+def within_cluster_sse(data: DataFrame, features: list[str], centers: list[list[float]]) -> float:
+    """Sum over rows of the squared distance to the nearest centre (one aggregation)."""
+    nearest = F.least(*[squared_distance(features, c) for c in centers]) if len(centers) > 1 else squared_distance(features, centers[0])
+    value = data.agg(F.sum(nearest).alias("sse")).first()["sse"]
+    return float(value or 0.0)
+
+
+def cost_by_k(data: DataFrame, features: list[str], ks, seed: int) -> list[tuple[int, float]]:
+    """(k, within-cluster squared error) of a converged k-means fit for each k.
+
+    `data` is read once per Lloyd round; callers should pass stored or
+    persisted rows.
+    """
+    costs = []
+    for k in ks:
+        model = fit_kmeans(data, features, k=k, seed=seed)
+        centers = lloyd_refine(data, features, kmeans_centers(model))
+        costs.append((int(k), within_cluster_sse(data, features, centers)))
+    return costs
+
+
 def lexicographic_order(centers: list[list[float]]) -> list[list[float]]:
     return sorted(centers, key=lambda c: tuple(c))
 

@@ -83,15 +83,8 @@ def kmeans_cost_by_k(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_path(spark, "accounts")
     kept_accounts(spark, data_dir).write.parquet(path)
     data = spark.read.parquet(path).persist()
-    rows = []
     try:
-        for k in COST_K_RANGE:
-            model = models.fit_kmeans(data, FEATURES, k=k, seed=SEED)
-            centers = models.lloyd_refine(data, FEATURES, models.kmeans_centers(model))
-            cost = data.agg(
-                F.sum(F.least(*[models.squared_distance(FEATURES, c) for c in centers])).alias("cost")
-            ).first()["cost"]
-            rows.append((k, float(cost)))
+        rows = models.cost_by_k(data, FEATURES, COST_K_RANGE, seed=SEED)
     finally:
         data.unpersist()
     return spark.createDataFrame(rows, "k int, within_cluster_sse double")

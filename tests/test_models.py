@@ -173,3 +173,15 @@ def test_points_must_match_model_features(spark):
     with pytest.raises(ValueError):
         models.predict_points(model, spark.createDataFrame([(5.4,)], "x1 double"))
     assert models.predict_points(model, spark.createDataFrame([(1.0, 1.0)], "x1 double, x2 double")).count() == 1
+
+
+def test_cost_by_k_on_separated_blobs(spark):
+    # Made-up points: three tight, far-apart groups of four around (0,0), (100,0) and (0,100).
+    offsets = [(-1.0, 0.0), (1.0, 0.0), (0.0, -1.0), (0.0, 1.0)]
+    centres = [(0.0, 0.0), (100.0, 0.0), (0.0, 100.0)]
+    rows = [(cx + dx, cy + dy) for cx, cy in centres for dx, dy in offsets]
+    df = spark.createDataFrame(rows, "x double, y double").persist()
+    costs = dict(models.cost_by_k(df, ["x", "y"], [2, 3], seed=3))
+    assert costs[3] == pytest.approx(12.0)  # each point is 1 away from its group's centre
+    assert costs[2] > 1000 * costs[3]  # two of the far-apart groups must share a centre
+    df.unpersist()
