@@ -38,8 +38,6 @@ TOTALS_REPORTS = {
     "sales_by_promo_type_2": "promo_type_2",
 }
 
-REPORT_SCHEMA_COLUMNS = ["report", "group_key", "total_sales", "total_revenue", "avg_price", "total_stock"]
-
 
 def sales_totals(valid: DataFrame, key: str) -> DataFrame:
     """Total sales and total revenue per value of `key`."""

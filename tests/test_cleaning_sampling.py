@@ -128,3 +128,8 @@ def test_exact_ceil_uses_decimal_fraction():
 
     assert [exact_ceil(0.3, n) for n in (0, 1, 10, 11, 392)] == [0, 1, 3, 4, 118]
     assert exact_ceil(0.3, 10**15) == 3 * 10**14
+
+
+def test_select_columns_keeps_order_and_odd_names(spark):
+    df = spark.createDataFrame([(1, 2, 3)], "`Engine Disp` int, b int, c int")
+    assert cleaning.select_columns(df, ["c", "Engine Disp"]).columns == ["c", "Engine Disp"]

@@ -53,3 +53,12 @@ def test_seeded_md5_threshold(spark):
         h = hashlib.md5(f"42:{r.k}".encode()).hexdigest()
         assert r.h == h and r.t == (h[:8] < "b3333333")
     assert fraction_threshold(0.7) == "b3333333"
+
+
+def test_round_measures_half_even_for_display(spark):
+    from quarry.functions.formatting import round_measures
+
+    df = spark.createDataFrame([("0.125", "2.675")], "a string, b string").select(
+        F.col("a").cast("decimal(10,3)").alias("a"), F.col("b").cast("decimal(10,3)").alias("b"))
+    row = round_measures(df, ["a", "b"]).first()
+    assert (str(row.a), str(row.b)) == ("0.12", "2.68")
