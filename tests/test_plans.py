@@ -52,3 +52,11 @@ def test_audit_is_one_grouping(spark, tiny_dir):
 def test_sample_keeps_a_per_task_top_n(spark, tiny_dir):
     text = plan_text(retail.sample_sales_lines(spark, tiny_dir))
     assert "TakeOrderedAndProject" in text
+
+
+def test_report_aggregation_combines_before_the_shuffle(spark, tiny_dir):
+    text = plan_text(retail_reports.report_measures(retail.valid_rows(spark, tiny_dir)))
+    header = text.split("\n\n")[0]
+    # Final aggregate above the exchange, partial aggregate below it, in the same plan branch.
+    assert re.search(r"HashAggregate \(\d+\)\n\s*\+- Exchange \(\d+\)\n\s*\+- HashAggregate \(\d+\)", header)
+    assert "partial_sum" in text and "partial_count" in text
