@@ -88,3 +88,18 @@ def test_watermark_drops_late_lines(spark, folders):
     # After the first drop the watermark is 2024-01-10, so the 2024-01-02 line of the second drop
     # is dropped; 2024-01-10 closes once 2024-01-11 sales are seen; 2024-01-11 is still open.
     assert rows == {("S1", "2024-01-10"): 2}
+
+
+def test_upsert_batch_replay_counts_once(spark, folders):
+    landing, out, _ = folders
+    _land(spark, landing, 0)
+    _land(spark, landing, 1)
+    first = spark.read.parquet(f"{landing}/drop=0")
+    second = spark.read.parquet(f"{landing}/drop=1")
+    feed_stream.merge_daily_totals(spark, first, out, 0)
+    feed_stream.merge_daily_totals(spark, second, out, 1)
+    expected = sorted(map(tuple, feed_stream.read_daily_totals(spark, out).collect()))
+    feed_stream.merge_daily_totals(spark, second, out, 1)  # the same batch replayed after it completed
+    assert sorted(map(tuple, feed_stream.read_daily_totals(spark, out).collect())) == expected
+    feed_stream.merge_daily_totals(spark, first, out, 2)  # files merged before arrive again
+    assert sorted(map(tuple, feed_stream.read_daily_totals(spark, out).collect())) == expected
