@@ -227,6 +227,35 @@ SELECT arrival_date, COUNT(*) AS valid_rows,
 FROM v GROUP BY arrival_date
 """
 
+RETURNS_BY_PRODUCT_SQL = r"""
+WITH split AS (
+  SELECT string_split(line, ',') AS f FROM shop_sales_lines
+  WHERE line <> 'product_id,store_id,date,sales,revenue,stock,price,promo_type_1,promo_code,promo_type_2'
+), parsed AS (
+  SELECT f FROM split WHERE len(f) >= 10
+     AND regexp_full_match(f[4], ' *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *')
+     AND regexp_full_match(f[5], ' *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *')
+     AND regexp_full_match(f[6], ' *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *')
+     AND regexp_full_match(f[7], ' *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *')
+)
+SELECT f[1] AS product_id, COUNT(*) AS return_lines,
+       CAST(-SUM(CAST(trim(f[4]) AS DECIMAL(38,18))) AS DOUBLE) AS units_returned,
+       CAST(SUM(CAST(trim(f[5]) AS DECIMAL(38,18))) AS DOUBLE) AS total_revenue
+FROM parsed WHERE CAST(trim(f[4]) AS DOUBLE) < 0
+GROUP BY f[1]
+"""
+
+REVENUE_MISMATCH_BY_STORE_SQL = f"""
+SELECT store_id, COUNT(*) AS valid_rows,
+       COUNT(*) FILTER (WHERE abs(gap) > CAST(0.005 AS DECIMAL(18,6))) AS mismatched_rows,
+       CAST(SUM(gap) AS DOUBLE) AS revenue_gap
+FROM (
+  SELECT store_id,
+         CAST(revenue AS DECIMAL(18,6)) - CAST(sales AS DECIMAL(18,6)) * CAST(price AS DECIMAL(18,6)) AS gap
+  FROM ({VALID_SALES_ROWS_SQL}) v
+) g GROUP BY store_id
+"""
+
 RESENT_FEED_FILES_SQL = """
 WITH files AS (
   SELECT feed_file, MIN(received_at) AS received_at, COUNT(*) AS line_count,
@@ -361,6 +390,16 @@ def feed_arrival_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_files.arrival_lag_profile(valid)
 
 
+def returns_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return lines (negative units) per product, which the validity rules keep out of the reports."""
+    return feed_files.returns_by_product(sales_lines.with_line_fields(sales_lines.drop_header(feed_lines(spark, data_dir))))
+
+
+def revenue_mismatch_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store, valid rows whose reported revenue is not units times price (beyond half a cent)."""
+    return feed_files.revenue_mismatch_by_store(valid_rows(spark, data_dir))
+
+
 def sample_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five feed lines drawn at random with seed 42, the same for any partitioning."""
     lines = feed_lines(spark, data_dir).select("feed_file", "line_no", "received_at", "line")

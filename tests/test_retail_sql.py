@@ -28,6 +28,8 @@ EXACT = [
     ("retail_sales_reports", retail.RETAIL_SALES_REPORTS_SQL),
     ("daily_store_sales", retail.DAILY_STORE_SALES_SQL),
     ("feed_arrival_lag_profile", retail.FEED_ARRIVAL_LAG_PROFILE_SQL),
+    ("returns_by_product", retail.RETURNS_BY_PRODUCT_SQL),
+    ("revenue_mismatch_by_store", retail.REVENUE_MISMATCH_BY_STORE_SQL),
 ]
 
 
