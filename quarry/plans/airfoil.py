@@ -224,20 +224,24 @@ def airfoil_model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.model.transform(test).select("run_id", LABEL, "prediction")
 
 
-def design_candidate_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted noise of every design candidate from the saved model; stored, then returned.
+def score_candidates(spark: SparkSession, candidates: DataFrame, model_path: str, out_path: str) -> DataFrame:
+    """Predict the noise of design candidates with a saved noise model; store and return the scores.
 
     A candidate with a missing feature keeps its row with a null prediction.
     """
-    run = run_noise_model(spark, data_dir)
-    model = models.load_model(run.model_path)
-    candidates = read_table(spark, data_dir, CANDIDATES_TABLE)
+    model = models.load_model(model_path)
     scored = model.transform(candidates).select(
         "candidate_id", "component", models.null_if_nan(F.col("prediction")).alias("predicted_sound_level_db")
     )
-    path = new_path(spark, "scored_candidates")
-    write_parquet(scored, path)
-    return spark.read.parquet(path)
+    write_parquet(scored, out_path)
+    return spark.read.parquet(out_path)
+
+
+def design_candidate_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save the noise model, then score every design candidate with the saved copy."""
+    run = run_noise_model(spark, data_dir)
+    candidates = read_table(spark, data_dir, CANDIDATES_TABLE)
+    return score_candidates(spark, candidates, run.model_path, new_path(spark, "scored_candidates"))
 
 
 def airfoil_csv_read(spark: SparkSession, data_dir: str) -> DataFrame:
