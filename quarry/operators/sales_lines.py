@@ -18,6 +18,8 @@ into the scan.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,47 +72,65 @@ def drop_header(lines: DataFrame, header: str | None = SALES_HEADER, line_col: s
     return lines.filter(~is_header(F.col(line_col), header))
 
 
-def with_line_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add the split fields, the parse verdict and the rejection reason of each line.
-
-    Adds the typed columns of ``PARSED_COLUMNS`` (null unless the line
-    parses), ``parsed`` and ``reason`` (null for a valid line).
-
-    The work is staged in three projections (split once, then pick fields,
-    then validate each number once) so that no expression is evaluated more
-    than once per line and every stage stays inside generated code.
+def parse_delimited(
+    lines: DataFrame,
+    text_fields: dict[str, int],
+    number_fields: dict[str, int],
+    positive: tuple[str, ...] = (),
+    min_fields: int | None = None,
+    sep: str = ",",
+    line_col: str = "line",
+) -> DataFrame:
+    """Split delimited lines into typed fields with a parse verdict and a rejection reason.
+
+    Fields are taken by 1-based position: ``text_fields`` verbatim,
+    ``number_fields`` as doubles when they are plain decimal numerals. A
+    line parses when it has at least ``min_fields`` fields (default: the
+    highest position used) and every number field is a numeral. Adds the
+    field columns in position order (null unless the line parses), ``parsed``
+    and ``reason``: null for a valid line, else the first of
+    'too_few_fields', 'bad_number' or 'not_positive' (a field of
+    ``positive`` is not above zero).
+
+    The work is staged in projections (split once, pick fields, validate each
+    number once) so that no expression is evaluated more than once per line.
     """
-    split = lines.withColumn("_parts", F.split(F.col(line_col), ",", -1))
+    positions = {**text_fields, **number_fields}
+    min_fields = min_fields if min_fields is not None else max(positions.values())
+    split = lines.withColumn("_parts", F.split(F.col(line_col), re.escape(sep), -1))
     picked = split.withColumns(
         {
             "_n_fields": F.size("_parts"),
-            **{f"_t_{name}": F.get(F.col("_parts"), pos - 1) for name, pos in TEXT_FIELDS.items()},
-            **{f"_s_{name}": F.get(F.col("_parts"), pos - 1) for name, pos in NUMBER_FIELDS.items()},
+            **{f"_t_{name}": F.get(F.col("_parts"), pos - 1) for name, pos in text_fields.items()},
+            **{f"_s_{name}": F.get(F.col("_parts"), pos - 1) for name, pos in number_fields.items()},
         }
     ).drop("_parts")
     valued = picked.withColumns(
         {
             f"_v_{name}": F.when(is_decimal_numeral(F.col(f"_s_{name}")), F.trim(F.col(f"_s_{name}")).try_cast("double"))
-            for name in NUMBER_FIELDS
+            for name in number_fields
         }
-    ).drop(*[f"_s_{name}" for name in NUMBER_FIELDS])
+    ).drop(*[f"_s_{name}" for name in number_fields])
 
-    enough = F.col("_n_fields") >= MIN_FIELDS
+    enough = F.col("_n_fields") >= min_fields
     numerals_ok = F.lit(True)
-    for name in NUMBER_FIELDS:
+    for name in number_fields:
         numerals_ok = numerals_ok & F.col(f"_v_{name}").isNotNull()
     judged = valued.withColumn("_parsed", enough & numerals_ok)
     parsed = F.col("_parsed")
-    positive = (F.col("_v_sales") > 0) & (F.col("_v_price") > 0)
+    is_positive = F.lit(True)
+    for name in positive:
+        is_positive = is_positive & (F.col(f"_v_{name}") > 0)
     reason = (
         F.when(~enough, F.lit(REASON_TOO_FEW_FIELDS))
         .when(~parsed, F.lit(REASON_BAD_NUMBER))
-        .when(~positive, F.lit(REASON_NOT_POSITIVE))
+        .when(~is_positive, F.lit(REASON_NOT_POSITIVE))
     )
-    fields = {name: F.when(parsed, F.col(f"_t_{name}")) for name in TEXT_FIELDS}
-    fields.update({name: F.when(parsed, F.col(f"_v_{name}")) for name in NUMBER_FIELDS})
-    record = F.struct(*[fields[c].alias(c) for c in PARSED_COLUMNS], parsed.alias("parsed"), reason.alias("reason"))
-    helpers = ["_n_fields", "_parsed", *[f"_t_{n}" for n in TEXT_FIELDS], *[f"_v_{n}" for n in NUMBER_FIELDS]]
+    fields = {name: F.when(parsed, F.col(f"_t_{name}")) for name in text_fields}
+    fields.update({name: F.when(parsed, F.col(f"_v_{name}")) for name in number_fields})
+    ordered = sorted(positions, key=positions.get)
+    record = F.struct(*[fields[c].alias(c) for c in ordered], parsed.alias("parsed"), reason.alias("reason"))
+    helpers = ["_n_fields", "_parsed", *[f"_t_{n}" for n in text_fields], *[f"_v_{n}" for n in number_fields]]
     # The record leaves through a generator: a later filter on its fields
     # cannot be pushed below it, so the parse runs once per line instead of
     # being inlined into the filter condition.
@@ -118,6 +138,17 @@ def with_line_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return judged.select(*keep, F.inline(F.array(record)))
 
 
+def with_line_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Sales feed lines with their typed fields, ``parsed`` and ``reason`` (see `parse_delimited`).
+
+    Valid sales rows parse and have positive sales and price; revenue and
+    stock are not checked.
+    """
+    return parse_delimited(
+        lines, TEXT_FIELDS, NUMBER_FIELDS, positive=("sales", "price"), min_fields=MIN_FIELDS, line_col=line_col
+    )
+
+
 def parse_sales_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Typed fields of every non-header line with a ``parsed`` flag.
 

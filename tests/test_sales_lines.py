@@ -171,3 +171,11 @@ def test_report_text_round_trip(spark):
     assert sorted(r.line for r in read_lines(spark, path).collect()) == ["(\"it's\", (0.5, -1.0))", "('P1', (3.0, 15.25))"]
     with pytest.raises(Exception):
         write_report_text(report, path, "k", ["s"])
+
+
+def test_parse_delimited_with_other_layouts(spark):
+    df = spark.createDataFrame([("a|1.5|x",), ("b|-2|y",), ("c|n/a|z",), ("d",)], "line string")
+    parsed = sales_lines.parse_delimited(df, {"name": 1, "tag": 3}, {"value": 2}, positive=("value",), sep="|")
+    got = [(r.name, r.value, r.tag, r.reason) for r in parsed.orderBy("line").collect()]
+    assert got == [("a", 1.5, "x", None), ("b", -2.0, "y", "not_positive"), (None, None, None, "bad_number"),
+                   (None, None, None, "too_few_fields")]
