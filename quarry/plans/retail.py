@@ -28,8 +28,13 @@ FEED_TABLE = "shop_sales_lines"
 
 
 def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw feed lines, spread over all task slots when the table has few row groups."""
-    return spread(read_table(spark, data_dir, FEED_TABLE))
+    """Raw feed lines for parsing, spread over all task slots when the table has few row groups."""
+    return spread(stored_lines(spark, data_dir))
+
+
+def stored_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw feed lines as stored, for jobs whose per-line work is light."""
+    return read_table(spark, data_dir, FEED_TABLE)
 
 
 def valid_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,7 +281,7 @@ SELECT feed_file, original_file, line_count, received_at FROM ranked WHERE feed_
 
 def sales_header_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed lines without the header lines that open the files."""
-    return sales_lines.drop_header(feed_lines(spark, data_dir)).select("feed_file", "line_no", "line")
+    return sales_lines.drop_header(stored_lines(spark, data_dir)).select("feed_file", "line_no", "line")
 
 
 def sales_lines_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -371,7 +376,7 @@ def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resent_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-sent files; the per-line work is light, so the scan is used as stored."""
-    return feed_files.resent_feed_files(read_table(spark, data_dir, FEED_TABLE))
+    return feed_files.resent_feed_files(stored_lines(spark, data_dir))
 
 
 def late_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -402,14 +407,14 @@ def revenue_mismatch_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five feed lines drawn at random with seed 42, the same for any partitioning."""
-    lines = feed_lines(spark, data_dir).select("feed_file", "line_no", "received_at", "line")
+    lines = stored_lines(spark, data_dir).select("feed_file", "line_no", "received_at", "line")
     return sample_rows(lines, 5, seed=42, identity=["feed_file", "line_no"])
 
 
 def sales_feed_text_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every feed file as a text file into one folder and read the folder back."""
     root = new_path(spark, "feed_text")
-    write_feed_files(feed_lines(spark, data_dir), root)
+    write_feed_files(stored_lines(spark, data_dir), root)
     return read_feed_folder(spark, root)
 
 
