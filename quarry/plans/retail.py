@@ -192,7 +192,7 @@ SELECT feed_file, line_no, line, reason FROM judged WHERE reason IS NOT NULL
 FEED_FILE_AUDIT_SQL = f"""
 WITH q AS ({SALES_LINES_QUARANTINE_SQL}),
      v AS ({VALID_SALES_ROWS_SQL})
-SELECT s.feed_file, MIN(s.received_at) AS received_at, COUNT(*) AS line_count,
+SELECT s.feed_file, timezone('UTC', MIN(s.received_at)) AS received_at, COUNT(*) AS line_count,
        COUNT(*) FILTER (WHERE s.line = 'product_id,store_id,date,sales,revenue,stock,price,promo_type_1,promo_code,promo_type_2') AS header_lines,
        (SELECT COUNT(*) FROM q WHERE q.feed_file = s.feed_file) AS rejected_lines,
        (SELECT COUNT(*) FROM v WHERE v.feed_file = s.feed_file) AS valid_lines
@@ -200,7 +200,7 @@ FROM shop_sales_lines s GROUP BY s.feed_file
 """
 
 LATE_SALES_LINES_SQL = f"""
-SELECT feed_file, line_no, product_id, store_id, date, received_at, days_late FROM (
+SELECT feed_file, line_no, product_id, store_id, date, timezone('UTC', received_at) AS received_at, days_late FROM (
   SELECT *, CAST(CAST(timezone('UTC', received_at) AS DATE) - TRY_CAST(TRY_STRPTIME(date, '%Y-%m-%d') AS DATE) AS INTEGER) AS days_late
   FROM ({VALID_SALES_ROWS_SQL}) v
   WHERE regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
@@ -270,7 +270,8 @@ WITH files AS (
   SELECT *, FIRST_VALUE(feed_file) OVER (PARTITION BY content ORDER BY received_at, feed_file) AS original_file
   FROM files
 )
-SELECT feed_file, original_file, line_count, received_at FROM ranked WHERE feed_file <> original_file
+SELECT feed_file, original_file, line_count, timezone('UTC', received_at) AS received_at
+FROM ranked WHERE feed_file <> original_file
 """
 
 
