@@ -144,3 +144,10 @@ def test_feed_folder_read_paths_agree(spark):
         assert sorted(map(tuple, split.collect())) == sorted(rows)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_arrival_lag_buckets_add_up(spark, tiny_dir):
+    rows = retail.feed_arrival_lag_profile(spark, tiny_dir).collect()
+    assert rows
+    for r in rows:
+        assert r.valid_rows == r.on_time + r.late_1_7 + r.late_8_30 + r.late_over_30 + r.undated
