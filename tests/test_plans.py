@@ -29,6 +29,7 @@ def test_feed_queries_stay_in_the_jvm(spark, tiny_dir):
         retail.sales_by_product, retail.sales_by_store, retail.avg_price_by_product, retail.stock_by_product,
         retail.sales_lines_parse, retail.sales_lines_quarantine, retail.feed_file_audit, retail.late_sales_lines,
         retail.top_products_by_revenue, retail.approx_median_price_by_product, retail.daily_store_sales,
+        retail.returns_by_product, retail.revenue_mismatch_by_store, retail.feed_arrival_lag_profile,
         mileage.car_specs_distinct_rows, mileage.horsepower_mpg_scatter_bins, airfoil.airfoil_cleaning_audit,
         diabetes.patient_complete_rows,
     ]
