@@ -21,8 +21,8 @@ BLOCK_BYTES = 4096
 
 
 def _number(values: DataFrame, columns: list[str], round_no: int) -> DataFrame:
-    """Distinct values in sorted order with an integer name each."""
-    ordered = values.select(*columns).distinct().repartitionByRange(*columns).sortWithinPartitions(*columns)
+    """Distinct values, sorted within each partition and numbered in that order."""
+    ordered = values.select(*columns).distinct().sortWithinPartitions(*columns)
     return stage(ordered.withColumn("named", F.monotonically_increasing_id()), f"names-{round_no}")
 
 
