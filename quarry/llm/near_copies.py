@@ -27,9 +27,9 @@ from quarry.llm.staging import documents_of, map_columns, stage
 from quarry.llm.words import mix, run_hashes, word_hashes
 
 SHINGLE_WORDS = 5
-MIN_SIMILARITY_PERCENT = 85
-# Two texts at the least similarity miss each other in all bands once in two million pairs.
-BANDS, BAND_COORDINATES = 20, 4
+MIN_SIMILARITY_PERCENT = 80
+# Two texts at the least similarity miss each other in all bands in 3 of a million pairs.
+BANDS, BAND_COORDINATES = 24, 4
 # Rounds with one pivot per bucket, at most; then all pairs that are left are compared.
 PIVOT_ROUNDS = 6
 # Pairs left per text at which the pivot rounds end early.
@@ -90,7 +90,7 @@ def _recent_shingles(text: str) -> np.ndarray:
     return shingles(text)
 
 
-def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _linked(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose full shingle sets are similar enough."""
 
     def compare(a: list[int], b: list[int], of_a: list[str], of_b: list[str]) -> dict[str, list]:
@@ -98,7 +98,7 @@ def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         for i, (one, other) in enumerate(zip(of_a, of_b, strict=True)):
             one, other = shingles(one), _recent_shingles(other)
             common = len(np.intersect1d(one, other, assume_unique=True))
-            if 100 * common >= MIN_SIMILARITY_PERCENT * (len(one) + len(other) - common):
+            if 100 * common >= percent * (len(one) + len(other) - common):
                 links.append(i)
         return {"a": [a[i] for i in links], "b": [b[i] for i in links]}
 
@@ -107,7 +107,7 @@ def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return map_columns(with_both, ["a", "b", "of_a", "of_b"], compare, "a long, b long")
 
 
-def _link_classes(documents: DataFrame, nodes: DataFrame) -> DataFrame:
+def _link_classes(documents: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """node and component of every text that is linked to another one.
 
     nodes has one row per distinct shingle set: node, least (a document that has it), n_shingles, keys.
@@ -122,7 +122,7 @@ def _link_classes(documents: DataFrame, nodes: DataFrame) -> DataFrame:
         .select("node", "text"),
         "texts",
     )
-    fits = 100 * F.least("of_a", "of_b") >= MIN_SIMILARITY_PERCENT * F.greatest("of_a", "of_b")
+    fits = 100 * F.least("of_a", "of_b") >= percent * F.greatest("of_a", "of_b")
     few = FEW_PAIRS_PER_TEXT * max(1000, nodes.count())
     tested = links = components = None
     for turn in range(PIVOT_ROUNDS + 1):
@@ -157,7 +157,7 @@ def _link_classes(documents: DataFrame, nodes: DataFrame) -> DataFrame:
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = stage(pairs, "pairs")
-        found = stage(_linked(pairs, texts), "links")
+        found = stage(_linked(pairs, texts, percent), "links")
         tested = pairs if tested is None else tested.unionByName(pairs)
         links = found if links is None else links.unionByName(found)
         components = stage(connected_components(links), "components")
@@ -168,7 +168,7 @@ def _link_classes(documents: DataFrame, nodes: DataFrame) -> DataFrame:
     return components
 
 
-def _classes(documents: DataFrame) -> DataFrame:
+def _classes(documents: DataFrame, percent: int) -> DataFrame:
     """Per row: doc_id, print of the text, n_shingles and keeper, the least document of its class."""
     signatures = stage(_signatures(documents), "signatures")
     # Documents without an id come last.
@@ -177,7 +177,7 @@ def _classes(documents: DataFrame) -> DataFrame:
         F.min(place).alias("least"), F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys")
     )
     nodes = stage(sets.withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
-    placed = nodes.select("node", "set_key", "least").join(_link_classes(documents, nodes), "node", "left")
+    placed = nodes.select("node", "set_key", "least").join(_link_classes(documents, nodes, percent), "node", "left")
     placed = placed.withColumn("component", F.coalesce("component", "node"))
     keepers = placed.groupBy("component").agg(F.min("least").alias("keeper"))
     by_set = placed.join(keepers, "component").select("set_key", "keeper")
@@ -186,26 +186,27 @@ def _classes(documents: DataFrame) -> DataFrame:
     )
 
 
-def mark_near_copies(documents: DataFrame) -> DataFrame:
+def mark_near_copies(documents: DataFrame, percent: int = MIN_SIMILARITY_PERCENT) -> DataFrame:
     """doc_id, n_shingles, component_id and kept for every row of documents.
 
-    component_id is the smallest doc_id that links lead to, and that document
+    Documents are linked if their common shingles are at least so many percent
+    of all shingles of both. component_id is the smallest doc_id that links lead to, and that document
     is kept. A text without words, or null, is linked with nothing. Rows that
     repeat a doc_id get the same verdict if they are in the same class.
     """
-    found = _classes(documents).withColumn("component_id", F.col("keeper.doc_id"))
+    found = _classes(documents, percent).withColumn("component_id", F.col("keeper.doc_id"))
     return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
-def keep_one_near_copy(documents: DataFrame) -> DataFrame:
+def keep_one_near_copy(documents: DataFrame, percent: int = MIN_SIMILARITY_PERCENT) -> DataFrame:
     """The rows of documents without those that are near copies of a document that stays."""
     own = F.struct("doc_id", "print")
-    dropped = _classes(documents).filter(~own.eqNullSafe(F.struct("keeper.doc_id", "keeper.print")))
+    dropped = _classes(documents, percent).filter(~own.eqNullSafe(F.struct("keeper.doc_id", "keeper.print")))
     dropped = dropped.select(F.col("doc_id").alias("dropped_id"), F.col("print").alias("dropped_print")).distinct()
     is_dropped = documents["doc_id"].eqNullSafe(F.col("dropped_id")) & (F.xxhash64(documents["text"]) == F.col("dropped_print"))
     return documents.join(dropped, is_dropped, "left_anti")
 
 
 def document_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classes of near duplicates among the documents of a data folder."""
-    return mark_near_copies(documents_of(spark, data_dir))
+    """Classes of documents of a data folder that share 85 % of their shingles or more."""
+    return mark_near_copies(documents_of(spark, data_dir), percent=85)

@@ -259,7 +259,7 @@ def repeated_spans(documents: DataFrame, keep_first: bool) -> DataFrame:
 def merged(spans: list[list[int]] | None) -> list[tuple[int, int]]:
     """Overlapping and touching spans joined, in order."""
     found: list[tuple[int, int]] = []
-    for first, end in sorted((s[i], s[i + 1]) for s in spans or () for i in range(0, len(s), 2)):
+    for first, end in sorted((s[i], s[i + 1]) for s in (() if spans is None else spans) for i in range(0, len(s), 2)):
         if found and first <= found[-1][1]:
             found[-1] = (found[-1][0], max(end, found[-1][1]))
         else:
