@@ -7,10 +7,11 @@ a fixed round on they fill the coordinates one by one, so they always end. Two
 sets agree in a coordinate with a probability equal to their similarity.
 Coordinates are cut into bands; texts that agree in a whole band share a bucket.
 
-A bucket's texts are compared with one of them at a time, its pivot, so a large
-group costs one comparison per text and round. Once few pairs from different
-groups are left in shared buckets, all of them are compared. The result is the
-same as comparing every pair in every bucket.
+Every text is first compared with one text of each of its buckets, the pivot,
+which joins most groups at a cost of one comparison per text. What shares a
+bucket and is not joined yet is then compared in full: pair by pair in small
+buckets, and in blocks of texts where a bucket is large. The result is the same
+as comparing every pair in every bucket.
 """
 
 from __future__ import annotations
@@ -30,10 +31,12 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY_PERCENT = 80
 # Two texts at the least similarity miss each other in all bands in 3 of a million pairs.
 BANDS, BAND_COORDINATES = 24, 4
-# Rounds with one pivot per bucket, at most; then all pairs that are left are compared.
-PIVOT_ROUNDS = 6
-# Pairs left per text at which the pivot rounds end early.
-FEW_PAIRS_PER_TEXT = 2
+# Texts in a bucket up to which its open pairs are listed.
+SMALL_BUCKET = 100
+# Texts of a large group that are compared with as many others at a time.
+BLOCK_TEXTS = 400
+# Shingles counted at a time in such a comparison.
+BLOCK_SHINGLES = 1 << 14
 
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
@@ -107,65 +110,121 @@ def _linked(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return map_columns(with_both, ["a", "b", "of_a", "of_b"], compare, "a long, b long")
 
 
+def common_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """Number of common elements for every two sets."""
+    owners = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, columns, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = uses[columns] > 1
+    owners, columns = owners[shared], np.unique(columns[shared], return_inverse=True)[1]
+    order = np.argsort(columns, kind="stable")
+    owners, columns = owners[order], columns[order]
+    counts = np.zeros((len(sets), len(sets)), dtype=np.float32)
+    for first in range(0, int(columns[-1]) + 1 if len(columns) else 0, BLOCK_SHINGLES):
+        part = slice(*np.searchsorted(columns, [first, first + BLOCK_SHINGLES]))
+        table = np.zeros((len(sets), BLOCK_SHINGLES), dtype=np.float32)
+        table[owners[part], columns[part] - first] = 1
+        counts += table @ table.T
+    np.fill_diagonal(counts, [len(s) for s in sets])
+    return counts
+
+
+def _links_in_block(nodes: list[int], classes: list[int], texts: list[str], percent: int) -> list[tuple[int, int]]:
+    """Links that join different classes of a block of texts, one for each two classes that meet."""
+    counts = common_counts([shingles(text) for text in texts])
+    sizes = np.diag(counts)
+    linked = 100 * counts >= percent * (sizes[:, None] + sizes[None, :] - counts)
+    joined = np.array(classes)
+    found = []
+    for i, j in np.argwhere(np.triu(linked & (joined[:, None] != joined[None, :]), 1)):
+        if joined[i] != joined[j]:
+            found.append((nodes[i], nodes[j]))
+            joined[joined == joined[j]] = joined[i]
+    return found
+
+
+def _links_in_large_groups(placed: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links between texts of different classes that are in one group of large buckets.
+
+    placed has key, node and component. In a group, texts outside its largest class are compared
+    with all others; each comparison takes two blocks of texts.
+    """
+    least = placed.groupBy("key").agg(F.min("node").alias("b"))
+    groups = connected_components(placed.join(least, "key").select(F.col("node").alias("a"), "b"))
+    groups = groups.withColumnRenamed("component", "group")
+    nodes = stage(placed.select("node", "component").distinct().join(groups, "node"), "grouped")
+    largest = nodes.groupBy("group", "component").count().groupBy("group").agg(F.max_by("component", "count").alias("largest"))
+    nodes = nodes.join(largest, "group").withColumn("open", F.col("component") != F.col("largest"))
+    blocks = nodes.groupBy("group").agg(
+        F.ceil(F.count_if("open") / BLOCK_TEXTS).alias("n_open"), F.ceil(F.count_if(~F.col("open")) / BLOCK_TEXTS).alias("n_settled")
+    ).filter("n_open > 0")
+    own = F.pmod(F.xxhash64("node"), F.when(F.col("open"), F.col("n_open")).otherwise(F.col("n_settled")))
+    # Open blocks have numbers from 0 on, the others follow. A text goes to every pair of blocks that has its own.
+    others = F.sequence(F.lit(0).cast("long"), F.col("n_open") + F.when(F.col("open"), F.col("n_settled")).otherwise(F.lit(0)) - 1)
+    sent = (
+        nodes.join(blocks, "group")
+        .withColumn("own", own + F.when(F.col("open"), F.lit(0)).otherwise(F.col("n_open")))
+        .withColumn("other", F.explode(others))
+        .select("group", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "node", "component")
+        .join(texts, "node")
+    )
+
+    def compare(block):
+        import pandas as pd
+
+        found = _links_in_block(block["node"].tolist(), block["component"].tolist(), block["text"].tolist(), percent)
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    return sent.groupBy("group", "one", "two").applyInPandas(compare, "a long, b long")
+
+
+def _with_component(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    return nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
 def _link_classes(documents: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """node and component of every text that is linked to another one.
 
     nodes has one row per distinct shingle set: node, least (a document that has it), n_shingles, keys.
     """
     spread = nodes.select("node", "n_shingles", F.explode("keys").alias("key"))
-    shared = spread.groupBy("key").count().filter("count > 1").select("key")
-    members = stage(spread.join(shared, "key"), "buckets")
+    buckets = spread.groupBy("key").agg(
+        F.count("*").alias("texts"), F.min(F.struct("node", "n_shingles")).alias("pivot")
+    ).filter("texts > 1")
+    members = stage(spread.join(buckets, "key"), "buckets")
     wanted = nodes.join(members.select("node").distinct(), "node").select("node", "least.doc_id", "least.print")
     rows = documents.select("doc_id", F.xxhash64("text").alias("print"), "text").alias("rows")
     texts = stage(
         rows.join(wanted.alias("wanted"), F.expr("rows.doc_id <=> wanted.doc_id and rows.print = wanted.print"))
-        .select("node", "text"),
+        .select("node", "text")
+        .dropDuplicates(["node"]),
         "texts",
     )
-    fits = 100 * F.least("of_a", "of_b") >= percent * F.greatest("of_a", "of_b")
-    few = FEW_PAIRS_PER_TEXT * max(1000, nodes.count())
-    tested = links = components = None
-    for turn in range(PIVOT_ROUNDS + 1):
-        if components is None:
-            placed = members.withColumn("component", F.col("node"))
-        else:
-            placed = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        groups = placed.groupBy("key", "component").count()
-        open_keys = groups.groupBy("key").agg(
-            F.count("*").alias("groups"), F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count")).alias("squares")
-        ).filter("groups > 1")
-        placed = stage(placed.join(open_keys.select("key"), "key"), "open-buckets")
-        pairs_left = open_keys.agg(F.sum((F.col("n") * F.col("n") - F.col("squares")) / 2)).first()[0]
-        if not pairs_left:
-            break
-        last = turn == PIVOT_ROUNDS or pairs_left <= few
-        side = F.struct("component", "node", "n_shingles")
-        if last:
-            others = placed.select("key", side.alias("other"))
-        else:
-            # The first pivots are the least nodes, which buckets of one group tend to share.
-            order = F.col("node") if turn == 0 else F.xxhash64("node", F.lit(turn))
-            others = placed.groupBy("key").agg(F.min_by(side, order).alias("other"))
-        pairs = (
-            placed.join(others, "key")
-            .filter("component != other.component")
-            .withColumns({"of_a": F.col("n_shingles"), "of_b": F.col("other.n_shingles")})
-            .filter(fits & (F.col("node") > F.col("other.node")) if last else fits)
-            .select(F.greatest("node", "other.node").alias("a"), F.least("node", "other.node").alias("b"))
-            .distinct()
-        )
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = stage(pairs, "pairs")
-        found = stage(_linked(pairs, texts, percent), "links")
-        tested = pairs if tested is None else tested.unionByName(pairs)
-        links = found if links is None else links.unionByName(found)
-        components = stage(connected_components(links), "components")
-        if last:
-            break
-    if components is None:
-        return nodes.select("node", F.col("node").alias("component")).limit(0)
-    return components
+
+    def fits(n: str, m: str):
+        return 100 * F.least(n, m) >= percent * F.greatest(n, m)
+
+    with_pivot = members.filter((F.col("node") != F.col("pivot.node")) & fits("n_shingles", "pivot.n_shingles"))
+    pairs = stage(with_pivot.select(F.col("node").alias("a"), F.col("pivot.node").alias("b")).distinct(), "pivot-pairs")
+    links = stage(_linked(pairs, texts, percent), "links")
+    placed = _with_component(members.drop("pivot"), stage(connected_components(links), "components"))
+    open_keys = placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+    placed = stage(placed.join(open_keys.filter("least < most").select("key"), "key"), "open-buckets")
+
+    small = placed.filter(F.col("texts") <= SMALL_BUCKET)
+    other = small.select("key", *(F.col(c).alias(f"other_{c}") for c in ("node", "component", "n_shingles")))
+    rest = (
+        small.join(other, "key")
+        .filter((F.col("node") > F.col("other_node")) & (F.col("component") != F.col("other_component")))
+        .filter(fits("n_shingles", "other_n_shingles"))
+        .select(F.col("node").alias("a"), F.col("other_node").alias("b"))
+        .distinct()
+        .join(pairs, ["a", "b"], "left_anti")
+    )
+    more = stage(_linked(stage(rest, "open-pairs"), texts, percent), "links")
+    large = placed.filter(F.col("texts") > SMALL_BUCKET)
+    if not large.isEmpty():
+        more = more.unionByName(stage(_links_in_large_groups(large, texts, percent), "links"))
+    return stage(connected_components(links.unionByName(more)), "components")
 
 
 def _classes(documents: DataFrame, percent: int) -> DataFrame:
@@ -177,8 +236,7 @@ def _classes(documents: DataFrame, percent: int) -> DataFrame:
         F.min(place).alias("least"), F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys")
     )
     nodes = stage(sets.withColumn("node", F.monotonically_increasing_id()), "shingle-sets")
-    placed = nodes.select("node", "set_key", "least").join(_link_classes(documents, nodes, percent), "node", "left")
-    placed = placed.withColumn("component", F.coalesce("component", "node"))
+    placed = _with_component(nodes.select("node", "set_key", "least"), _link_classes(documents, nodes, percent))
     keepers = placed.groupBy("component").agg(F.min("least").alias("keeper"))
     by_set = placed.join(keepers, "component").select("set_key", "keeper")
     return signatures.join(by_set, "set_key", "left").select(
