@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quarry.functions.numbers import EXACT_DECIMAL
-
 KEY_WIDTH = 5
 MEASURE_WIDTH = 9
 
@@ -26,6 +24,11 @@ def plain_decimal_text(value: Column) -> Column:
     return F.regexp_replace(text, r"\.$", ".0")
 
 
+def figure_text(exact_value: Column, value: Column) -> Column:
+    """Text of an exact value, or of the double that stands in for one too large for a decimal."""
+    return F.coalesce(plain_decimal_text(exact_value), F.format_string("%.1f", value))
+
+
 def round_half_even(value: Column, scale: int = 2) -> Column:
     """Half-to-even rounding of an exact decimal value."""
     return F.bround(value, scale)
@@ -36,32 +39,32 @@ def round_measures(df, cols: list[str], scale: int = 2):
     return df.withColumns({c: F.bround(F.col(c), scale) for c in cols})
 
 
-def quotient_half_even(numerator: Column, denominator: Column, scale: int = 2) -> Column:
-    """numerator / denominator rounded half-to-even to `scale` places, computed exactly.
+def quotient_half_even(numerator: Column, denominator: Column) -> Column:
+    """numerator / denominator rounded half-to-even to two places, computed exactly.
 
     The numerator is an exact decimal and the denominator a positive count.
-    Integer division on the scaled numerator avoids the double rounding of a
-    decimal division followed by a second rounding.
+    Long division by remainders: the whole part first, then the hundredths of
+    what is left. No step cuts digits, as a decimal division would.
     """
-    factor = 10**scale
-    scaled = numerator.cast(EXACT_DECIMAL) * F.lit(factor)
-    den = denominator.cast("decimal(20,0)")
-    # The decimal division is rounded at a finite scale, so its floor can be
-    # one off; the exact remainder tells which way and corrects it.
-    q0 = F.floor(scaled / den)
-    r0 = scaled - q0 * den
-    q = F.when(r0 < 0, q0 - 1).when(r0 >= den, q0 + 1).otherwise(q0)
-    remainder = scaled - q * den
-    twice = remainder * F.lit(2)
-    bumped = (
-        F.when(twice > den, q + 1)
-        .when((twice == den) & (F.pmod(q, F.lit(2)) == 1), q + 1)
-        .otherwise(q)
-    )
-    return (bumped.cast("decimal(38,0)") / F.lit(factor)).cast(f"decimal(38,{scale})")
+    count = denominator.cast("decimal(19,0)")
+    size = F.abs(numerator)
+    whole = F.floor(size)
+    whole_rest = whole % count
+    rest = (whole_rest + size % F.lit(1)).cast("decimal(32,18)") * F.lit(100)
+    hundredths_rest = rest % count
+    hundredths = ((rest - hundredths_rest) / count).cast("decimal(5,0)")
+    twice = hundredths_rest * F.lit(2)
+    up = (twice > count) | ((twice == count) & (hundredths % 2 == 1))
+    hundredths = (hundredths + F.when(up, 1).otherwise(0)) / F.lit(100)
+    quotient = ((whole - whole_rest) / count).cast("decimal(21,0)") + hundredths.cast("decimal(5,2)")
+    return F.when(numerator < 0, -quotient).otherwise(quotient)
+
+
+def padded(text: Column, width: int) -> Column:
+    """Text left-aligned to at least `width` characters; longer text stays whole."""
+    return F.when(F.char_length(text) < width, F.rpad(text, width, " ")).otherwise(text)
 
 
 def report_line(key: Column, *measures: Column) -> Column:
     """'key | m1 | m2' with the key padded to 5 and each measure to 9 characters."""
-    pattern = f"%-{KEY_WIDTH}s" + "".join(f" | %-{MEASURE_WIDTH}s" for _ in measures)
-    return F.format_string(pattern, key, *measures)
+    return F.concat_ws(" | ", padded(key, KEY_WIDTH), *[padded(m, MEASURE_WIDTH) for m in measures])

@@ -14,7 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal numeral with optional surrounding spaces, sign, one point and exponent.
-DECIMAL_NUMERAL = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+# Only the very end of the text ends it, so a trailing carriage return is not skipped.
+DECIMAL_NUMERAL = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 # Exact type used to add money and quantities: sums do not depend on the
 # order in which rows meet, so every partitioning gives the same totals.
@@ -32,14 +33,23 @@ def numeral_to_double(text: Column) -> Column:
 
 
 def exact(value: Column) -> Column:
-    """A double measure as an exact decimal, for order-independent sums.
+    """A number (double or numeral text) as an exact decimal, or null if it is too large for one.
 
-    The conversion goes through the shortest text that reads back as the same
+    A double goes through the shortest text that reads back as the same
     double, so a value parsed from ``8.12`` becomes exactly 8.12.
     """
-    return value.cast(EXACT_DECIMAL)
+    return value.try_cast(EXACT_DECIMAL)
 
 
-def exact_sum(value: Column) -> Column:
-    """Sum of a double column computed exactly, returned as a double."""
-    return F.sum(exact(value)).cast("double")
+def exact_total(value: Column, decimal: Column | None = None) -> Column:
+    """Exact decimal sum, or null if a value or the sum is too large for a decimal.
+
+    `decimal` holds the exact values where they are at hand, else they are taken from `value`.
+    """
+    decimal = exact(value) if decimal is None else decimal
+    return F.when(F.count(value) == F.count(decimal), F.try_sum(decimal))
+
+
+def exact_sum(value: Column, decimal: Column | None = None) -> Column:
+    """Sum as a double: computed exactly where decimals hold it, in floating point beyond them."""
+    return F.coalesce(exact_total(value, decimal).cast("double"), F.sum(value))

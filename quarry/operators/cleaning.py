@@ -33,7 +33,7 @@ def drop_duplicates(df: DataFrame) -> DataFrame:
 
 def drop_missing(df: DataFrame) -> DataFrame:
     """Rows with a value (not null, not NaN) in every column."""
-    return df.dropna(how="any")
+    return df.filter(is_complete(df))
 
 
 def distinct_complete_rows(df: DataFrame) -> DataFrame:

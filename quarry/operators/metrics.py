@@ -81,16 +81,14 @@ def confusion_matrix(scored: DataFrame, label: str, prediction: str = "predictio
     """Rows by (actual, predicted) class with zero cells included.
 
     The classes are those occurring as label or prediction; their number is
-    small and bounded by the model, so the grid of pairs is built on the
-    driver and the counts are joined onto it.
+    small and bounded by the model, so the whole grid is built from the
+    collected counts and the rows are scored once.
     """
     spark = scored.sparkSession
     counts = scored.groupBy(
         F.col(label).cast("int").alias("actual"), F.col(prediction).cast("int").alias("predicted")
     ).agg(F.count("*").alias("row_count"))
-    stored = counts.collect()
-    classes = sorted({r["actual"] for r in stored} | {r["predicted"] for r in stored})
-    grid = spark.createDataFrame([(a, p) for a in classes for p in classes], "actual int, predicted int")
-    return grid.join(counts, ["actual", "predicted"], "left").select(
-        "actual", "predicted", F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count")
-    )
+    found = {(r["actual"], r["predicted"]): r["row_count"] for r in counts.collect()}
+    classes = sorted({c for pair in found for c in pair})
+    grid = [(a, p, found.get((a, p), 0)) for a in classes for p in classes]
+    return spark.createDataFrame(grid, "actual int, predicted int, row_count long")

@@ -122,11 +122,10 @@ def linear_prediction(coefficients: dict[str, float], intercept: float) -> Colum
 
 
 def predict_points(model: PipelineModel, points: DataFrame) -> DataFrame:
-    """Score new, unlabelled feature rows; they must carry exactly the model's features."""
+    """Score new, unlabelled feature rows; their columns must be exactly the model's features."""
     features = model.stages[0].getInputCols()
-    present = [c for c in points.columns if c in features]
-    if sorted(present) != sorted(features):
-        raise ValueError(f"points must have exactly the model's features {features}, found {present}")
+    if sorted(points.columns) != sorted(features):
+        raise ValueError(f"points must have exactly the model's features {features}, found {points.columns}")
     return model.transform(points)
 
 
@@ -183,32 +182,40 @@ def center_means(data: DataFrame, features: list[str], cluster: str, k: int) ->
     return [found.get(i, (None, 0)) for i in range(k)]
 
 
-def lloyd_refine(data: DataFrame, features: list[str], centers: list[list[float]],
-                 max_rounds: int = 100, rel_tol: float = 1e-12) -> list[list[float]]:
+def farthest_row(data: DataFrame, features: list[str], centers: list[list[float]]) -> list[float]:
+    """Features of the row that is farthest from its nearest centre."""
+    distance = F.array_min(F.array(*[squared_distance(features, c) for c in centers]))
+    row = data.select(*features, distance.alias("_d")).orderBy(F.desc("_d"), *features).first()
+    return [float(row[f]) for f in features]
+
+
+def lloyd_refine(data: DataFrame, features: list[str], centers: list[list[float]], rel_tol: float = 1e-12) -> list[list[float]]:
     """Lloyd iterations from the given centres until assignments are stable.
 
     Each round is one aggregation: assign every row to its nearest centre,
-    then move each centre to the mean of its rows. On return every centre is
-    the mean of the rows nearest to it. An emptied cluster keeps its centre.
+    then move each centre to the mean of its rows. Every round lowers the
+    summed squared distance, so the rounds end. On return every centre is the
+    mean of the rows nearest to it. An emptied cluster starts again at the row
+    farthest from all centres; it stays empty only if there are fewer different
+    rows than clusters.
     """
     current = [list(c) for c in centers]
-    for _ in range(max_rounds):
+    while True:
         assigned = data.withColumn("_c", nearest_center(features, current))
-        means = center_means(assigned, features, "_c", len(current))
-        moved = False
-        new = []
-        for old, (mean, n) in zip(current, means):
-            if mean is None:
-                new.append(old)
-                continue
-            for a, b in zip(old, mean):
-                if abs(a - b) > rel_tol * max(1.0, abs(a), abs(b)):
-                    moved = True
-            new.append(mean)
+        new = [mean for mean, _ in center_means(assigned, features, "_c", len(current))]
+        if None in new:
+            filled = [mean for mean in new if mean is not None]
+            if not filled:
+                return current  # no rows at all
+            restart = farthest_row(data, features, filled)
+            new[new.index(None)] = restart if restart not in filled else current[new.index(None)]
+            new = [old if mean is None else mean for old, mean in zip(current, new)]
+        moved = any(
+            abs(a - b) > rel_tol * max(1.0, abs(a), abs(b)) for old, mean in zip(current, new) for a, b in zip(old, mean)
+        )
         current = new
         if not moved:
-            break
-    return current
+            return current
 
 
 def within_cluster_sse(data: DataFrame, features: list[str], centers: list[list[float]]) -> float:

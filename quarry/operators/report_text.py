@@ -7,10 +7,10 @@ are rounded half-to-even to two places from their exact decimal values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.formatting import plain_decimal_text, quotient_half_even, report_line, round_half_even
+from quarry.functions.formatting import figure_text, quotient_half_even, report_line, round_half_even
 
 # Section titles of the written text report, in presentation order.
 SECTION_TITLES = {
@@ -23,8 +23,8 @@ SECTION_TITLES = {
 }
 
 
-def _figure(value) -> F.Column:
-    return plain_decimal_text(value)
+def _figure(name: str) -> Column:
+    return figure_text(round_half_even(F.col(f"{name}_sum")), F.col(f"{name}_total"))
 
 
 def report_text_lines(measures: DataFrame) -> DataFrame:
@@ -33,10 +33,12 @@ def report_text_lines(measures: DataFrame) -> DataFrame:
     `measures` is the output of ``retail_reports.report_measures``. Returns
     report, group_key and text.
     """
-    sales = _figure(round_half_even(F.col("sales_sum")))
-    revenue = _figure(round_half_even(F.col("revenue_sum")))
-    avg = _figure(quotient_half_even(F.col("price_sum"), F.col("row_count")))
-    stock = _figure(round_half_even(F.col("stock_sum")))
+    sales = _figure("sales")
+    revenue = _figure("revenue")
+    avg = figure_text(
+        quotient_half_even(F.col("price_sum"), F.col("row_count")), F.col("price_total") / F.col("row_count")
+    )
+    stock = _figure("stock")
     key = F.col("group_key")
     is_product = F.col("dimension") == F.lit("sales_by_product")
     variants = F.array(
@@ -64,23 +66,9 @@ def titled_sections(text_lines: DataFrame) -> DataFrame:
     return titles.unionByName(body)
 
 
-def print_sections(text_lines: DataFrame, rows_per_report: int = 20) -> None:
-    """Print the head of every report section; the full text is in the written folders.
-
-    One job fetches at most `rows_per_report` lines per report (first keys
-    in order), so what reaches the driver is bounded.
-    """
-    first = Window.partitionBy("report").orderBy("group_key")
-    head = (
-        text_lines.withColumn("_n", F.row_number().over(first))
-        .filter(F.col("_n") <= rows_per_report)
-        .select("report", "_n", "text")
-        .collect()
-    )
-    by_report: dict[str, list] = {}
-    for row in head:
-        by_report.setdefault(row.report, []).append(row)
+def print_sections(text_lines: DataFrame, folder: str) -> None:
+    """Print the title and number of lines of every report, and the folder that holds them in full."""
+    counts = {row.report: row["count"] for row in text_lines.groupBy("report").count().collect()}
+    print(f"Formatted reports in {folder}")
     for report, title in SECTION_TITLES.items():
-        print(f"\n{title}\n{'=' * len(title)}")
-        for row in sorted(by_report.get(report, []), key=lambda r: r["_n"]):
-            print(row.text)
+        print(f"{title}: {counts.get(report, 0)} lines in report={report}")

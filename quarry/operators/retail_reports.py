@@ -14,10 +14,10 @@ before the shuffle, so it never concentrates raw rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.numbers import exact, exact_sum
+from quarry.functions.numbers import exact, exact_sum, exact_total
 from quarry.operators.ranking import with_global_rank
 
 # Report names, in the order they are presented.
@@ -79,13 +79,15 @@ PARTITION_DIMENSION = "valid_rows_partition"
 
 
 def report_measures(valid: DataFrame, with_partitions: bool = False) -> DataFrame:
-    """Exact per-key measures of every report from one aggregation.
-
-    Returns ``(dimension, group_key, sales_sum, revenue_sum, price_sum,
-    stock_sum, row_count)`` with decimal sums, one row per key of the four
-    grouping dimensions (product, store, promo_type_1, promo_type_2). With
-    `with_partitions`, a fifth dimension counts rows per partition of
-    `valid`, so the partition profile comes from the same scan.
+    """Per-key measures of every report from one aggregation.
+
+    Returns dimension, group_key and row_count, and for sales, revenue, price
+    and stock the exact decimal sum ``<name>_sum`` (null if too large) and the
+    floating-point sum ``<name>_total``, one row per key of the four grouping
+    dimensions (product, store, promo_type_1, promo_type_2). Price and stock are
+    summed for products only. Exact values come from ``<name>_exact`` columns
+    where `valid` has them. With `with_partitions`, a fifth dimension counts rows
+    per partition of `valid`, so the partition profile comes from the same scan.
     """
     keys = [
         F.struct(F.lit(report).alias("dimension"), F.col(key).alias("group_key"))
@@ -98,22 +100,28 @@ def report_measures(valid: DataFrame, with_partitions: bool = False) -> DataFram
                 F.spark_partition_id().cast("string").alias("group_key"),
             )
         )
-    rows = valid.select(
-        F.explode(F.array(*keys)).alias("k"),
-        exact(F.col("sales")).alias("sales"),
-        exact(F.col("revenue")).alias("revenue"),
-        exact(F.col("price")).alias("price"),
-        exact(F.col("stock")).alias("stock"),
-    )
+    measures = ("sales", "revenue", "price", "stock")
+    decimals = {
+        f"{m}_exact": F.col(f"{m}_exact") if f"{m}_exact" in valid.columns else exact(F.col(m)) for m in measures
+    }
+    rows = valid.select(F.explode(F.array(*keys)).alias("k"), *measures, *[c.alias(n) for n, c in decimals.items()])
+    of_product = F.col("k.dimension") == F.lit("sales_by_product")
+    sums = []
+    for m in measures:
+        value, decimal = F.col(m), F.col(f"{m}_exact")
+        if m in ("price", "stock"):
+            value, decimal = F.when(of_product, value), F.when(of_product, decimal)
+        sums += [exact_total(value, decimal).alias(f"{m}_sum"), F.sum(value).alias(f"{m}_total")]
     return rows.groupBy(F.col("k.dimension").alias("dimension"), F.col("k.group_key").alias("group_key")).agg(
-        F.sum("sales").alias("sales_sum"),
-        F.sum("revenue").alias("revenue_sum"),
-        F.sum("price").alias("price_sum"),
-        F.sum("stock").alias("stock_sum"),
-        F.count("*").alias("row_count"),
+        *sums, F.count("*").alias("row_count")
     )
 
 
+def measure(name: str) -> Column:
+    """A measure of `report_measures` as a double."""
+    return F.coalesce(F.col(f"{name}_sum").cast("double"), F.col(f"{name}_total"))
+
+
 def partition_profile_from_measures(measures: DataFrame, n_partitions: int) -> DataFrame:
     """Per-partition row counts from `report_measures(..., with_partitions=True)`, zero-filled."""
     spark = measures.sparkSession
@@ -135,18 +143,15 @@ def reports_from_measures(measures: DataFrame) -> DataFrame:
     total_stock; measures a report does not have are null.
     """
     null = F.lit(None).cast("double")
-    sales = F.col("sales_sum").cast("double")
-    revenue = F.col("revenue_sum").cast("double")
-    avg = F.col("price_sum").cast("double") / F.col("row_count")
-    stock = F.col("stock_sum").cast("double")
+    sales, revenue, stock = measure("sales"), measure("revenue"), measure("stock")
+    avg = measure("price") / F.col("row_count")
     is_product = F.col("dimension") == F.lit("sales_by_product")
     variants = F.array(
         F.struct(F.col("dimension").alias("report"), sales.alias("s"), revenue.alias("r"), null.alias("a"), null.alias("t")),
         F.when(is_product, F.struct(F.lit("avg_price_by_product").alias("report"), null.alias("s"), null.alias("r"), avg.alias("a"), null.alias("t"))),
         F.when(is_product, F.struct(F.lit("stock_by_product").alias("report"), null.alias("s"), null.alias("r"), null.alias("a"), stock.alias("t"))),
     )
-    exploded = measures.select("group_key", "sales_sum", "price_sum", "stock_sum", "row_count",
-                               F.explode(F.filter(variants, lambda v: v.isNotNull())).alias("v"))
+    exploded = measures.select("group_key", F.explode(F.filter(variants, lambda v: v.isNotNull())).alias("v"))
     return exploded.select(
         F.col("v.report").alias("report"),
         "group_key",
@@ -171,8 +176,8 @@ def report_reconciliation(valid: DataFrame) -> DataFrame:
     measures = report_measures(valid)
     return measures.groupBy(F.col("dimension").alias("report")).agg(
         F.count("*").alias("group_count"),
-        F.sum("sales_sum").cast("double").alias("grand_sales"),
-        F.sum("revenue_sum").cast("double").alias("grand_revenue"),
+        exact_sum(F.col("sales_total"), F.col("sales_sum")).alias("grand_sales"),
+        exact_sum(F.col("revenue_total"), F.col("revenue_sum")).alias("grand_revenue"),
     )
 
 
@@ -211,10 +216,14 @@ def approx_median_price_by_product(valid: DataFrame, accuracy: int = 1000) -> Da
     )
 
 
-def approx_distinct_stores_by_product(valid: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate number of distinct stores per product (HyperLogLog++)."""
+def approx_distinct_stores_by_product(valid: DataFrame, precision: int = 14) -> DataFrame:
+    """Approximate number of distinct stores per product (HyperLogLog sketch, about 1 % error).
+
+    A sketch stays as small as the set it has seen, so products with few
+    stores, which are most, take little memory.
+    """
     return valid.groupBy("product_id").agg(
-        F.approx_count_distinct("store_id", rsd).alias("store_count")
+        F.hll_sketch_estimate(F.hll_sketch_agg("store_id", precision)).alias("store_count")
     )
 
 

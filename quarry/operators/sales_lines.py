@@ -23,7 +23,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.numbers import is_decimal_numeral
+from quarry.functions.numbers import exact, is_decimal_numeral
 
 # The header line that opens feed files, compared byte for byte.
 SALES_HEADER = "product_id,store_id,date,sales,revenue,stock,price,promo_type_1,promo_code,promo_type_2"
@@ -80,6 +80,7 @@ def parse_delimited(
     min_fields: int | None = None,
     sep: str = ",",
     line_col: str = "line",
+    decimals: bool = False,
 ) -> DataFrame:
     """Split delimited lines into typed fields with a parse verdict and a rejection reason.
 
@@ -90,7 +91,8 @@ def parse_delimited(
     field columns in position order (null unless the line parses), ``parsed``
     and ``reason``: null for a valid line, else the first of
     'too_few_fields', 'bad_number' or 'not_positive' (a field of
-    ``positive`` is not above zero).
+    ``positive`` is not above zero). With ``decimals``, every number field also
+    has its exact value in a column ``<name>_exact``, null beyond 20 digits.
 
     The work is staged in projections (split once, pick fields, validate each
     number once) so that no expression is evaluated more than once per line.
@@ -110,7 +112,7 @@ def parse_delimited(
             f"_v_{name}": F.when(is_decimal_numeral(F.col(f"_s_{name}")), F.trim(F.col(f"_s_{name}")).try_cast("double"))
             for name in number_fields
         }
-    ).drop(*[f"_s_{name}" for name in number_fields])
+    )
 
     enough = F.col("_n_fields") >= min_fields
     numerals_ok = F.lit(True)
@@ -129,8 +131,11 @@ def parse_delimited(
     fields = {name: F.when(parsed, F.col(f"_t_{name}")) for name in text_fields}
     fields.update({name: F.when(parsed, F.col(f"_v_{name}")) for name in number_fields})
     ordered = sorted(positions, key=positions.get)
+    if decimals:
+        fields.update({f"{name}_exact": F.when(parsed, exact(F.trim(f"_s_{name}"))) for name in number_fields})
+        ordered += [f"{name}_exact" for name in number_fields]
     record = F.struct(*[fields[c].alias(c) for c in ordered], parsed.alias("parsed"), reason.alias("reason"))
-    helpers = ["_n_fields", "_parsed", *[f"_t_{n}" for n in text_fields], *[f"_v_{n}" for n in number_fields]]
+    helpers = ["_n_fields", "_parsed", *[f"_t_{n}" for n in text_fields], *[f"_{kind}_{n}" for kind in "sv" for n in number_fields]]
     # The record leaves through a generator: a later filter on its fields
     # cannot be pushed below it, so the parse runs once per line instead of
     # being inlined into the filter condition.
@@ -138,14 +143,15 @@ def parse_delimited(
     return judged.select(*keep, F.inline(F.array(record)))
 
 
-def with_line_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
+def with_line_fields(lines: DataFrame, line_col: str = "line", decimals: bool = False) -> DataFrame:
     """Sales feed lines with their typed fields, ``parsed`` and ``reason`` (see `parse_delimited`).
 
     Valid sales rows parse and have positive sales and price; revenue and
     stock are not checked.
     """
     return parse_delimited(
-        lines, TEXT_FIELDS, NUMBER_FIELDS, positive=("sales", "price"), min_fields=MIN_FIELDS, line_col=line_col
+        lines, TEXT_FIELDS, NUMBER_FIELDS, positive=("sales", "price"), min_fields=MIN_FIELDS, line_col=line_col,
+        decimals=decimals,
     )
 
 
@@ -173,6 +179,12 @@ def valid_sales_rows(lines: DataFrame, keep: list[str] | None = None, strict: bo
     return classified.filter(F.col("reason").isNull() & F.col("parsed")).select(*keep, *PARSED_COLUMNS)
 
 
+def exact_sales_rows(lines: DataFrame) -> DataFrame:
+    """Valid sales rows with the exact decimals of their numbers in ``<name>_exact`` columns."""
+    classified = with_line_fields(drop_header(lines), decimals=True)
+    return classified.filter(F.col("reason").isNull()).select(*PARSED_COLUMNS, *[f"{name}_exact" for name in NUMBER_FIELDS])
+
+
 def quarantined_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Non-header lines that are not valid, with the raw text and the reason."""
     keep = keep if keep is not None else ["feed_file", "line_no", "line"]

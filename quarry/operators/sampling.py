@@ -19,21 +19,15 @@ from quarry.operators.ranking import with_global_rank
 # Hex digits of the hash prefix used to histogram rows when locating an exact cut.
 CUT_BUCKET_DIGITS = 4
 
+# Copies of a repeated row that are numbered at a time.
+COPY_BLOCK = 10_000
+
 
 def preview(df: DataFrame, n: int = 5) -> DataFrame:
     """Any n rows, unchanged and in no defined order; stops reading once n rows are found."""
     return df.limit(n)
 
 
-def physical_identity(df: DataFrame) -> DataFrame:
-    """Add the Parquet file and row position of each scanned row as `_file` and `_row`.
-
-    For tables without a unique key, this identifies copies of repeated rows
-    individually and stays the same however the scan is split into tasks.
-    """
-    return df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-
-
 def sample_rows(df: DataFrame, n: int, seed: int, identity: list[str]) -> DataFrame:
     """Exactly min(n, rows) rows drawn uniformly without replacement.
 
@@ -47,6 +41,23 @@ def sample_rows(df: DataFrame, n: int, seed: int, identity: list[str]) -> DataFr
     return df.orderBy(*order).limit(n)
 
 
+def sample_any_rows(df: DataFrame, n: int, seed: int) -> DataFrame:
+    """Like `sample_rows` for a table without a unique key.
+
+    A row is identified by its values and, if it is repeated, by the number of
+    the copy, so every copy is drawn independently and the draw is the same
+    however and wherever the table is stored.
+    """
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    copies = df.groupBy(*cols).agg(F.count("*").alias("_copies"))
+    # Copies are numbered in blocks, so that no array grows with the number of copies.
+    blocks = copies.withColumn("_block", F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / COPY_BLOCK))))
+    last = F.least(F.col("_copies") - F.col("_block") * COPY_BLOCK, F.lit(COPY_BLOCK)) - 1
+    first = F.col("_block") * COPY_BLOCK
+    numbered = blocks.withColumn("_copy", F.explode(F.sequence(first, first + last)))
+    return sample_rows(numbered, n, seed, [*df.columns, "_copy"]).select(*cols)
+
+
 def keyed_split(df: DataFrame, key: str, seed: int = 42, train_fraction: float = 0.7) -> DataFrame:
     """Add `is_train`: the MD5 of '<seed>:<key>' falls below train_fraction of the hash range.
 

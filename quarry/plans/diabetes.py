@@ -70,7 +70,7 @@ def split_patients(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int,
     Returns the stored split and the (train, test) row counts.
     """
     table = patients(spark, data_dir)
-    complete = table.dropna(how="any", subset=[LABEL, *FEATURES])
+    complete = table.filter(cleaning.is_complete(table.select(LABEL, *FEATURES)))
     split, test_rows, train_rows = exact_split_sized(complete, "patient_id", seed=SPLIT_SEED, test_fraction=0.3)
     path = new_path(spark, "patient_split")
     split.write.parquet(path)

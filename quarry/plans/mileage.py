@@ -19,9 +19,8 @@ from quarry.operators.sampling import (
     exact_split,
     exact_split_sized,
     keyed_split,
-    physical_identity,
     preview,
-    sample_rows,
+    sample_any_rows,
 )
 from quarry.session import new_path, read_table
 from quarry.sources.delimited import export_csv, infer_csv_schema
@@ -90,7 +89,7 @@ def cars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _complete(df: DataFrame, cols: list[str]) -> DataFrame:
-    return df.dropna(how="any", subset=cols)
+    return df.filter(cleaning.is_complete(df.select(*cols)))
 
 
 # ------------------------------------------------------------------ profiling
@@ -110,15 +109,8 @@ def car_specs_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def car_specs_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five rows drawn uniformly without replacement (seed 42).
-
-    The table has no unique key, so each row is identified by its file and
-    position in the scan: repeated rows are drawn independently, and the
-    draw does not depend on how the scan is split into tasks.
-    """
-    table = cars(spark, data_dir)
-    sampled = sample_rows(physical_identity(table), 5, seed=SPLIT_SEED, identity=["_file", "_row"])
-    return sampled.select(*table.columns)
+    """Five rows drawn uniformly without replacement (seed 42); repeated rows are drawn per copy."""
+    return sample_any_rows(cars(spark, data_dir), 5, seed=SPLIT_SEED)
 
 
 def origin_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:

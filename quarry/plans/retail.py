@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from quarry.operators import feed_files, retail_reports, sales_lines
 from quarry.operators.report_text import print_sections, report_text_lines, titled_sections
 from quarry.operators.sampling import sample_rows
-from quarry.session import join_path, new_path, read_table, spread
+from quarry.session import join_path, new_path, read_table
 from quarry.sources.feed_text import read_feed_folder, write_feed_files
 from quarry.sources.tables import pair_line, write_parquet, write_text_folders
 
@@ -28,12 +28,7 @@ FEED_TABLE = "shop_sales_lines"
 
 
 def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw feed lines for parsing, spread over all task slots when the table has few row groups."""
-    return spread(stored_lines(spark, data_dir))
-
-
-def stored_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw feed lines as stored, for jobs whose per-line work is light."""
+    """Raw feed lines."""
     return read_table(spark, data_dir, FEED_TABLE)
 
 
@@ -282,7 +277,7 @@ FROM ranked WHERE feed_file <> original_file
 
 def sales_header_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed lines without the header lines that open the files."""
-    return sales_lines.drop_header(stored_lines(spark, data_dir)).select("feed_file", "line_no", "line")
+    return sales_lines.drop_header(feed_lines(spark, data_dir)).select("feed_file", "line_no", "line")
 
 
 def sales_lines_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -295,12 +290,14 @@ def sales_lines_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_lines.quarantined_lines(feed_lines(spark, data_dir))
 
 
-def ingest_valid_rows(spark: SparkSession, lines: DataFrame, root: str) -> tuple[str, str]:
-    """Classify every line once and store valid rows and rejected lines.
+def ingest_valid_rows(lines: DataFrame, root: str) -> DataFrame:
+    """Classify every line once, store valid rows and rejected lines, and return what was stored.
 
     One scan and one write: the classified lines are written partitioned by
     outcome, so ``<root>/outcome=valid`` is the typed valid-rows table and
     ``<root>/outcome=rejected`` the quarantine table with raw text and reason.
+    The returned table has both, with the column ``outcome``; a feed without
+    valid lines has no such rows.
     """
     classified = sales_lines.with_line_fields(sales_lines.drop_header(lines))
     outcome = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected"))
@@ -313,13 +310,13 @@ def ingest_valid_rows(spark: SparkSession, lines: DataFrame, root: str) -> tuple
         outcome.alias("outcome"),
     )
     write_parquet(stored, root, partition_by=["outcome"])
-    return join_path(root, "outcome=valid"), join_path(root, "outcome=rejected")
+    return lines.sparkSession.read.schema(stored.schema).parquet(root)
 
 
 def valid_sales_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed table of valid sales rows; rejected lines go to a quarantine table."""
-    valid_path, _ = ingest_valid_rows(spark, feed_lines(spark, data_dir), new_path(spark, "sales_ingest"))
-    return spark.read.parquet(valid_path).select("feed_file", "line_no", *sales_lines.PARSED_COLUMNS)
+    stored = ingest_valid_rows(feed_lines(spark, data_dir), new_path(spark, "sales_ingest"))
+    return stored.filter("outcome = 'valid'").select("feed_file", "line_no", *sales_lines.PARSED_COLUMNS)
 
 
 def sales_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -376,8 +373,8 @@ def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resent_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Re-sent files; the per-line work is light, so the scan is used as stored."""
-    return feed_files.resent_feed_files(stored_lines(spark, data_dir))
+    """Files that repeat an earlier file under a new name."""
+    return feed_files.resent_feed_files(feed_lines(spark, data_dir))
 
 
 def late_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -408,20 +405,20 @@ def revenue_mismatch_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five feed lines drawn at random with seed 42, the same for any partitioning."""
-    lines = stored_lines(spark, data_dir).select("feed_file", "line_no", "received_at", "line")
+    lines = feed_lines(spark, data_dir).select("feed_file", "line_no", "received_at", "line")
     return sample_rows(lines, 5, seed=42, identity=["feed_file", "line_no"])
 
 
 def sales_feed_text_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every feed file as a text file into one folder and read the folder back."""
     root = new_path(spark, "feed_text")
-    write_feed_files(stored_lines(spark, data_dir), root)
+    write_feed_files(feed_lines(spark, data_dir), root)
     return read_feed_folder(spark, root)
 
 
 def _store_report_measures(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Report measures and per-partition counts of the valid rows from one scan, stored once."""
-    valid = valid_rows(spark, data_dir)
+    valid = sales_lines.exact_sales_rows(feed_lines(spark, data_dir))
     path = new_path(spark, "report_measures")
     measures = retail_reports.report_measures(valid, with_partitions=True)
     write_parquet(measures, path)
@@ -441,9 +438,12 @@ def retail_sales_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     never overwritten.
     """
     measures, profile = _store_report_measures(spark, data_dir)
-    print("Valid rows per partition:")
-    for row in profile.orderBy("partition_id").collect():
-        print(f"partition {row.partition_id}: {row.row_count} rows")
+    profile_path = new_path(spark, "partition_profile")
+    write_parquet(profile, profile_path)
+    sizes = spark.read.parquet(profile_path).agg(
+        F.count("*").alias("n"), F.min("row_count").alias("least"), F.max("row_count").alias("most")
+    ).first()
+    print(f"Valid rows in {sizes.n} partitions of {sizes.least} to {sizes.most} rows; each one's count is in {profile_path}")
 
     reports = retail_reports.reports_from_measures(measures)
     pairs = reports.select(
@@ -469,13 +469,13 @@ def retail_sales_reports(spark: SparkSession, data_dir: str) -> DataFrame:
         .partitionBy("kind", "report")
         .text(out)
     )
-    print_sections(text_lines)
+    print_sections(text_lines, join_path(out, "kind=formatted"))
     return reports
 
 
 def sales_report_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six reports as fixed-layout text lines, also written as titled sections."""
-    measures = retail_reports.report_measures(valid_rows(spark, data_dir))
+    measures = retail_reports.report_measures(sales_lines.exact_sales_rows(feed_lines(spark, data_dir)))
     path = new_path(spark, "report_measures")
     write_parquet(measures, path)
     text_lines = report_text_lines(spark.read.parquet(path))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import models
+from quarry.operators.cleaning import is_complete
 from quarry.session import new_path, read_table
 
 ACCOUNTS_TABLE = "wholesale_accounts"
@@ -26,7 +27,7 @@ COST_K_RANGE = range(2, 9)
 def kept_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows with all four spend values; repeats stay and each counts."""
     table = read_table(spark, data_dir, ACCOUNTS_TABLE)
-    kept = table.dropna(how="any", subset=FEATURES).select("account_id", *[F.col(f).cast("double").alias(f) for f in FEATURES])
+    kept = table.filter(is_complete(table.select(*FEATURES))).select("account_id", *[F.col(f).cast("double").alias(f) for f in FEATURES])
     return kept
 
 

@@ -39,6 +39,8 @@ def build_session(
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Writes into a few partition folders keep a file open for each instead of sorting all rows.
+        "spark.sql.maxConcurrentOutputFileWriters": "8",
     }
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
@@ -91,17 +93,3 @@ def table_path(data_dir: str, table: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, table: str):
     """Scan a named Parquet table of a data folder."""
     return spark.read.parquet(table_path(data_dir, table))
-
-
-def spread(df):
-    """Spread a scan that has fewer partitions than the cluster has task slots.
-
-    A small input stored in one row group is read by a single task; when the
-    per-row work is heavy (parsing text) the rows are first dealt out evenly
-    to all slots. Large inputs already have many partitions and pass through
-    unchanged, without a shuffle.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df

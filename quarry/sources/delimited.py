@@ -22,7 +22,7 @@ TYPE_NAMES = {
 def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write `df` as headed CSV below `path`; fails if the path exists.
 
-    Empty strings are quoted so that they stay distinct from nulls.
+    Spaces around text are kept. Empty strings are quoted so that they stay distinct from nulls.
     """
     out = df.coalesce(1) if single_file else df
     (
@@ -31,6 +31,8 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
         .option("nullValue", "")
         .option("emptyValue", '""')
         .option("nanValue", "NaN")
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
 

@@ -7,11 +7,11 @@ there, and streamed to storage batch by batch, so memory use does not grow
 with file size.
 
 Reading: a line feed is the only line separator (a carriage return stays
-part of its line). When every file is below a size bound, each file is read
-whole by one task and split into numbered lines: one scan, no shuffle. Larger
-files are split across tasks; a line's number is then its position within
-its split plus the number of lines in the earlier splits of the same file,
-taken from a small per-split table.
+part of its line). Large files are split across tasks; a line's number is its
+position within its split plus the number of lines in the earlier splits of
+the same file, taken from a small per-split table. The text reader takes a
+byte-order mark off the start of a file; a file whose lines are shorter than
+the file itself gets it back.
 """
 
 from __future__ import annotations
@@ -25,8 +25,7 @@ from pyspark.sql import types as T
 # Largest per-split table that is broadcast when numbering lines.
 MAX_BROADCAST_SPLITS = 200_000
 
-# Files up to this size are read whole (one task per file) rather than split.
-WHOLE_FILE_LIMIT = 64 * 1024 * 1024
+BYTE_ORDER_MARK = "\ufeff"
 
 FEED_TEXT_SCHEMA = T.StructType([T.StructField("value", T.StringType(), True)])
 
@@ -84,47 +83,12 @@ def _relative_path(file_path, root: str):
     return F.substring(decoded, F.instr(decoded, F.lit(marker)) + F.lit(len(marker)), 1 << 30)
 
 
-def largest_file_size(spark: SparkSession, root: str) -> int | None:
-    """Size in bytes of the largest file below `root` (file listing only, contents are not read)."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    return files.agg(F.max("length")).first()[0]
-
-
-def read_feed_folder(spark: SparkSession, root: str, whole_file_limit: int = WHOLE_FILE_LIMIT) -> DataFrame:
+def read_feed_folder(spark: SparkSession, root: str) -> DataFrame:
     """One row per text line of every file below `root`.
 
     Columns: feed_file (path relative to `root`), line_no (1-based position
-    in its file) and line (text without the line feed).
+    in its file) and line (text without the line feed, byte for byte).
     """
-    largest = largest_file_size(spark, root)
-    if largest is not None and largest <= whole_file_limit:
-        return _read_whole_files(spark, root)
-    return _read_split_files(spark, root)
-
-
-def _read_whole_files(spark: SparkSession, root: str) -> DataFrame:
-    files = (
-        spark.read.schema(FEED_TEXT_SCHEMA)
-        .option("recursiveFileLookup", "true")
-        .text(root, wholetext=True)
-        .select(F.col("value").alias("content"), F.col("_metadata.file_path").alias("file_path"))
-    )
-    pieces = F.split(F.col("content"), "\n", -1)
-    # A final line feed ends the last line; it does not start an empty one.
-    lines = (
-        F.when(F.col("content") == "", F.array().cast("array<string>"))
-        .when(F.col("content").endswith("\n"), F.slice(pieces, 1, F.size(pieces) - 1))
-        .otherwise(pieces)
-    )
-    exploded = files.select("file_path", F.posexplode(lines).alias("pos", "line"))
-    return exploded.select(
-        _relative_path(F.col("file_path"), root).alias("feed_file"),
-        (F.col("pos") + F.lit(1)).cast("long").alias("line_no"),
-        "line",
-    )
-
-
-def _read_split_files(spark: SparkSession, root: str) -> DataFrame:
     raw = (
         spark.read.schema(FEED_TEXT_SCHEMA)
         .option("lineSep", "\n")
@@ -134,11 +98,15 @@ def _read_split_files(spark: SparkSession, root: str) -> DataFrame:
             F.col("value").alias("line"),
             F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_block_start").alias("block_start"),
+            F.col("_metadata.file_size").alias("file_size"),
             F.monotonically_increasing_id().alias("row_id"),
         )
     )
     splits = raw.groupBy("file_path", "block_start").agg(
-        F.count("*").alias("split_lines"), F.min("row_id").alias("first_row_id")
+        F.count("*").alias("split_lines"),
+        F.min("row_id").alias("first_row_id"),
+        F.sum(F.octet_length("line") + 1).alias("split_bytes"),
+        F.first("file_size").alias("file_size"),
     )
     earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select(
@@ -146,12 +114,15 @@ def _read_split_files(spark: SparkSession, root: str) -> DataFrame:
         "block_start",
         "first_row_id",
         F.coalesce(F.sum("split_lines").over(earlier), F.lit(0)).alias("lines_before"),
+        (F.sum("split_bytes").over(Window.partitionBy("file_path")) < F.col("file_size")).alias("lost_mark"),
     )
     if offsets.count() <= MAX_BROADCAST_SPLITS:
         offsets = F.broadcast(offsets)
-    numbered = raw.join(offsets, ["file_path", "block_start"])
+    line_no = F.col("lines_before") + F.col("row_id") - F.col("first_row_id") + F.lit(1)
+    numbered = raw.drop("file_size").join(offsets, ["file_path", "block_start"]).withColumn("line_no", line_no)
+    marked = (F.col("line_no") == 1) & F.col("lost_mark")
     return numbered.select(
         _relative_path(F.col("file_path"), root).alias("feed_file"),
-        (F.col("lines_before") + F.col("row_id") - F.col("first_row_id") + F.lit(1)).alias("line_no"),
-        "line",
+        "line_no",
+        F.when(marked, F.concat(F.lit(BYTE_ORDER_MARK), "line")).otherwise(F.col("line")).alias("line"),
     )

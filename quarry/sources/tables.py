@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.formatting import plain_decimal_text
-from quarry.functions.numbers import EXACT_DECIMAL
+from quarry.functions.formatting import figure_text
+from quarry.functions.numbers import exact
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
@@ -32,7 +32,7 @@ def python_text(value: Column) -> Column:
 
 def python_number(value: Column) -> Column:
     """A double in plain decimal notation with at least one decimal, e.g. 3.0 or 15.25."""
-    return F.when(value.isNull(), F.lit("None")).otherwise(plain_decimal_text(value.cast(EXACT_DECIMAL)))
+    return F.when(value.isNull(), F.lit("None")).otherwise(figure_text(exact(value), value))
 
 
 def pair_line(key: Column, *values: Column) -> Column:

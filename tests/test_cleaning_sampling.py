@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quarry.operators import cleaning
 from quarry.operators.ranking import with_global_rank
 from quarry.operators.retail_reports import partition_profile, value_counts
-from quarry.operators.sampling import exact_split, keyed_split, physical_identity, sample_rows
+from quarry.operators.sampling import exact_split, keyed_split, sample_any_rows, sample_rows
 from quarry.plans import airfoil, diabetes, mileage
 from tests.helpers import assert_same_rows
 
@@ -79,13 +79,21 @@ def test_keyed_split_keeps_keys_together(spark):
 
 def test_sample_of_repeated_rows(spark, tiny_dir):
     table = mileage.cars(spark, tiny_dir)
-    first = sample_rows(physical_identity(table), 5, 42, ["_file", "_row"]).drop("_file", "_row")
+    first = sample_any_rows(table, 5, 42)
     assert first.count() == 5
     assert first.exceptAll(table).count() == 0
+    copies = spark.createDataFrame([(1,)] * 3 + [(2,)], "x int")
+    assert sorted(r.x for r in sample_any_rows(copies, 9, 1).collect()) == [1, 1, 1, 2]
     small = spark.createDataFrame([(1,), (1,)], "x int")
     assert sample_rows(small.withColumn("i", F.monotonically_increasing_id()), 5, 1, ["i"]).count() == 2
 
 
+def test_sample_does_not_depend_on_storage(spark, tiny_dir, tmp_path):
+    drawn = sorted(map(tuple, mileage.car_specs_sample(spark, tiny_dir).collect()), key=repr)
+    mileage.cars(spark, tiny_dir).repartition(3).write.parquet(f"{tmp_path}/car_specs.parquet")
+    assert sorted(map(tuple, mileage.car_specs_sample(spark, str(tmp_path)).collect()), key=repr) == drawn
+
+
 def test_profiling_queries_match_sql(spark, small_dir, duck_small):
     cases = [
         (mileage.car_specs_table_shape, mileage.CAR_SPECS_TABLE_SHAPE_SQL),

@@ -185,3 +185,15 @@ def test_cost_by_k_on_separated_blobs(spark):
     assert costs[3] == pytest.approx(12.0)  # each point is 1 away from its group's centre
     assert costs[2] > 1000 * costs[3]  # two of the far-apart groups must share a centre
     df.unpersist()
+
+
+def test_lloyd_rounds_refill_an_emptied_cluster(spark):
+    from quarry.operators import models
+
+    points = [(0.0, 0.0), (0.0, 1.0), (10.0, 0.0), (10.0, 1.0), (50.0, 50.0)]
+    df = spark.createDataFrame(points, "x double, y double")
+    # Nothing is near the third starting centre.
+    centers = models.lexicographic_order(models.lloyd_refine(df, ["x", "y"], [[0.0, 0.0], [9.0, 0.0], [-900.0, 0.0]]))
+    assert centers == [[0.0, 0.5], [10.0, 0.5], [50.0, 50.0]]
+    same = spark.createDataFrame([(1.0, 1.0)] * 3, "x double, y double")
+    assert [1.0, 1.0] in models.lloyd_refine(same, ["x", "y"], [[0.0, 0.0], [5.0, 5.0]])

@@ -41,8 +41,11 @@ def test_report_scan_is_pruned_and_filtered(spark, tiny_dir):
     text = plan_text(retail_reports.report_measures(retail.valid_rows(spark, tiny_dir), with_partitions=True))
     assert "ReadSchema: struct<line:string>" in text
     assert "PushedFilters: [IsNotNull(line), Not(EqualTo(line,product_id,store_id" in text
-    # One exchange spreads a single-task scan over all slots; one is the aggregation's shuffle.
-    assert shuffles(text) <= 2
+    assert shuffles(text) == 1
+
+
+def test_missing_values_are_filtered_in_the_scan(spark, tiny_dir):
+    assert "IsNotNull(frequency)" in plan_text(airfoil.clean_runs(airfoil.raw_runs(spark, tiny_dir)))
 
 
 def test_audit_is_one_grouping(spark, tiny_dir):

@@ -121,15 +121,17 @@ def test_feed_text_names_with_spaces_and_plus(spark):
     assert sorted(map(tuple, read_feed_folder(spark, root).collect())) == sorted(rows)
 
 
-def test_feed_folder_read_paths_agree(spark):
+def test_feed_folder_read_in_splits(spark):
     import os
     import tempfile
 
     from quarry.sources.feed_text import read_feed_folder, write_feed_files
 
-    # Made-up feed files large enough to be cut into several splits, plus an empty file.
+    # Made-up feed files large enough to be cut into several splits, one of which starts
+    # with a byte-order mark, plus an empty file.
     rows = [(f"feed/d{f}/file_{f}.csv", i, "" if i % 97 == 0 else f"line {i} of {f} " + "x" * (i % 13))
             for f in range(3) for i in range(1, 2001)]
+    rows[0] = (rows[0][0], 1, "\ufefffirst")
     df = spark.createDataFrame(rows, "feed_file string, line_no long, line string")
     root = tempfile.mkdtemp(prefix="quarry-feed-")
     write_feed_files(df, root)
@@ -137,10 +139,8 @@ def test_feed_folder_read_paths_agree(spark):
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
-        whole = read_feed_folder(spark, root)
-        split = read_feed_folder(spark, root, whole_file_limit=0)
+        split = read_feed_folder(spark, root)
         assert split.rdd.getNumPartitions() > 3
-        assert sorted(map(tuple, whole.collect())) == sorted(rows)
         assert sorted(map(tuple, split.collect())) == sorted(rows)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
