@@ -142,16 +142,14 @@ def _links_in_block(nodes: list[int], classes: list[int], texts: list[str], perc
     return found
 
 
-def _links_in_large_groups(placed: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Links between texts of different classes that are in one group of large buckets.
+def _links_in_large_buckets(placed: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links between texts of different classes that share a large bucket.
 
-    placed has key, node and component. In a group, texts outside its largest class are compared
-    with all others; each comparison takes two blocks of texts.
+    placed has node, component and group, the pivot that the buckets of a group have in common. In a
+    group, texts outside its largest class are compared with all others; each comparison takes two
+    blocks of texts.
     """
-    least = placed.groupBy("key").agg(F.min("node").alias("b"))
-    groups = connected_components(placed.join(least, "key").select(F.col("node").alias("a"), "b"))
-    groups = groups.withColumnRenamed("component", "group")
-    nodes = stage(placed.select("node", "component").distinct().join(groups, "node"), "grouped")
+    nodes = stage(placed.select("group", "node", "component").distinct(), "grouped")
     largest = nodes.groupBy("group", "component").count().groupBy("group").agg(F.max_by("component", "count").alias("largest"))
     nodes = nodes.join(largest, "group").withColumn("open", F.col("component") != F.col("largest"))
     blocks = nodes.groupBy("group").agg(
@@ -206,7 +204,11 @@ def _link_classes(documents: DataFrame, nodes: DataFrame, percent: int) -> DataF
     with_pivot = members.filter((F.col("node") != F.col("pivot.node")) & fits("n_shingles", "pivot.n_shingles"))
     pairs = stage(with_pivot.select(F.col("node").alias("a"), F.col("pivot.node").alias("b")).distinct(), "pivot-pairs")
     links = stage(_linked(pairs, texts, percent), "links")
-    placed = _with_component(members.drop("pivot"), stage(connected_components(links), "components"))
+    # Texts that are linked to the same pivot are in one class; that settles most buckets.
+    classes = links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
+    upper = classes.select(F.col("node").alias("component"), F.col("component").alias("upper"))
+    classes = classes.join(upper, "component", "left").select("node", F.coalesce("upper", "component").alias("component"))
+    placed = _with_component(members.select("key", "node", "n_shingles", "texts", F.col("pivot.node").alias("group")), classes)
     open_keys = placed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"))
     placed = stage(placed.join(open_keys.filter("least < most").select("key"), "key"), "open-buckets")
 
@@ -223,7 +225,7 @@ def _link_classes(documents: DataFrame, nodes: DataFrame, percent: int) -> DataF
     more = stage(_linked(stage(rest, "open-pairs"), texts, percent), "links")
     large = placed.filter(F.col("texts") > SMALL_BUCKET)
     if not large.isEmpty():
-        more = more.unionByName(stage(_links_in_large_groups(large, texts, percent), "links"))
+        more = more.unionByName(stage(_links_in_large_buckets(large, texts, percent), "links"))
     return stage(connected_components(links.unionByName(more)), "components")
 
 
@@ -248,9 +250,10 @@ def mark_near_copies(documents: DataFrame, percent: int = MIN_SIMILARITY_PERCENT
     """doc_id, n_shingles, component_id and kept for every row of documents.
 
     Documents are linked if their common shingles are at least so many percent
-    of all shingles of both. component_id is the smallest doc_id that links lead to, and that document
-    is kept. A text without words, or null, is linked with nothing. Rows that
-    repeat a doc_id get the same verdict if they are in the same class.
+    of all shingles of both. component_id is the smallest doc_id that links
+    lead to, and that document is kept. A text without words, or null, is linked
+    with nothing. Rows that repeat a doc_id get the same verdict if they are in
+    the same class.
     """
     found = _classes(documents, percent).withColumn("component_id", F.col("keeper.doc_id"))
     return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))

@@ -16,7 +16,6 @@ import zlib
 from array import array
 from bisect import bisect_left, insort
 from functools import cache
-from unicodedata import normalize
 
 import numpy as np
 import regex
@@ -35,6 +34,9 @@ FIT_SWEEPS = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
+# From this character on, letters and their small forms depend on the version of Unicode,
+# so the tokenizer itself splits such words.
+BEYOND_LATIN = "\u0250"
 # How the tokenizer splits lower-case text; white space ends a part and is dropped.
 PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 
@@ -67,16 +69,20 @@ class TextTokenizer:
         return array("I", [token.id for token in self._tokenizer.model.tokenize(part)]).tobytes()
 
     def _join(self, word: str) -> bytes:
-        if word.isalpha():
-            return self._merge(word)
-        return b"".join(map(self._merged.__getitem__, self._parts.findall(word)))
+        if word and max(word) >= BEYOND_LATIN:
+            return self._whole(word)
+        small = word.lower()
+        if small.isalpha():
+            return self._merge(small)
+        return b"".join(map(self._merged.__getitem__, self._parts.findall(small)))
+
+    def _whole(self, text: str) -> bytes:
+        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         if any(token in text for token in self._special):
-            return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        # A capital sigma has one small form here, also at the end of a word.
-        small = normalize("NFC", text).replace("\u03a3", "\u03c3").lower()
-        return b"".join(map(self._words.__getitem__, small.replace("\n", " ").split(" ")))
+            return self._whole(text)
+        return b"".join(map(self._words.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 @cache
