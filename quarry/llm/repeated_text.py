@@ -35,9 +35,9 @@ GRAM_BYTES = 128
 # Start positions of a text that are cut into runs at a time.
 BLOCK_STARTS = 1 << 20
 # Suffixes are sorted for about this many bytes at a time, more only if one key has more.
-SORTED_BYTES = 1 << 21
+SORTED_BYTES = 1 << 20
 # Kinds of runs with one key up to which one task compares them.
-KINDS_PER_TASK = 3000
+KINDS_PER_TASK = 2000
 
 _PLACE_BITS = np.uint64(BLOCK_STARTS.bit_length())
 
