@@ -180,8 +180,8 @@ def _count_strings(segments: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.when(at > F.col("least"), F.col("place")))).alias("earlier"),
         F.array_sort(F.collect_list(F.when(at < F.col("greatest"), F.col("place")))).alias("later"),
     )
-    single = lambda places: F.flatten(F.transform(places, lambda i: F.array(i, i + 1)))
-    return hits.select("key", "digest", single("earlier").alias("earlier"), single("later").alias("later"))
+    spans = [F.flatten(F.transform(side, lambda i: F.array(i, i + 1))).alias(side) for side in ("earlier", "later")]
+    return hits.select("key", "digest", *spans)
 
 
 def _same_text(left: str, right: str) -> Column:
