@@ -22,7 +22,7 @@ from quarry.llm.pieces import PieceVocabulary, model_path
 from quarry.llm.staging import documents_of, map_columns
 
 # Words of which the ids and the decoded text are kept.
-KEPT = 400_000
+KEPT = 1_000_000
 
 
 class PieceTokenizer:
@@ -34,6 +34,7 @@ class PieceTokenizer:
         for piece in self.vocabulary.ids:
             self._automaton.add_word(piece, len(piece))
         self._automaton.make_automaton()
+        self._characters = frozenset(piece for piece in self.vocabulary.ids if len(piece) == 1)
         self._compatible = WordTable(self._stay_apart)
         self._encoded = WordTable(self._encode_word, KEPT)
 
@@ -52,14 +53,17 @@ class PieceTokenizer:
 
     def pieces(self, word: str) -> list[str]:
         """Pieces of one word from the table of its prefixes' last pieces."""
-        known, compatible = self.vocabulary.ids, self._compatible
-        last = ["", *(None if c in known else c for c in word)]
+        compatible = self._compatible
+        last: list[str | None] = [None] * (len(word) + 1)
+        last[0] = ""
+        if not self._characters.issuperset(word):
+            last[1:] = [None if c in self._characters else c for c in word]
         for end, size in self._automaton.iter(word):
-            before = last[end + 1 - size]
-            if last[end + 1] is None and before is not None:
-                piece = word[end + 1 - size : end + 1]
-                if compatible[before, piece]:
-                    last[end + 1] = piece
+            end += 1
+            if last[end] is None:
+                before = last[end - size]
+                if before is not None and compatible[before, word[end - size : end]]:
+                    last[end] = word[end - size : end]
         found, end = [], len(word)
         while end:
             found.append(last[end])

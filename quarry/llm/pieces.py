@@ -50,6 +50,11 @@ class PieceVocabulary:
     def byte_ids(self) -> dict[int, int]:
         return {byte: i for i, byte in enumerate(self.texts) if isinstance(byte, int)}
 
+    @cached_property
+    def first_text(self) -> int:
+        """The first id after all ids of bytes."""
+        return max(self.byte_ids.values(), default=-1) + 1
+
     @cached_property
     def longest(self) -> int:
         return max(map(len, self.ids))
@@ -71,9 +76,11 @@ class PieceVocabulary:
 
     def text_of(self, ids: list[int]) -> str:
         """The text of ids as it stands inside a longer text."""
+        parts = [self.texts[i] for i in ids]
+        if self.first_text <= min(ids, default=0):
+            return "".join(parts)
         found, data = [], bytearray()
-        for i in ids:
-            part = self.texts[i]
+        for part in parts:
             if isinstance(part, int):
                 data.append(part)
                 continue
