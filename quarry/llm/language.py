@@ -21,13 +21,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.memo import KEPT_WORDS
+from quarry.llm.memo import WordTable
 from quarry.llm.staging import documents_of, map_columns
 
 CONTEXT_BYTES = 4
 # Labelled documents that the trees are grown from, drawn by a hash of the row.
 TRAINING_DOCUMENTS = 3000
 UNDETERMINED = "und"
+# Words of which the code lengths are kept.
+KEPT = 1_000_000
 
 
 def grams(word: str) -> list[bytes]:
@@ -42,19 +44,22 @@ class LanguageModel:
     def __init__(self, counts: dict[str, dict[bytes, int]]):
         self.languages = sorted(counts)
         self._trees = [self._tree(counts[language]) for language in self.languages]
-        self._reset()
+        self._start()
 
     def __getstate__(self) -> dict:
         return {"languages": self.languages, "_trees": self._trees}
 
     def __setstate__(self, state: dict) -> None:
         self.__dict__.update(state)
-        self._reset()
+        self._start()
 
-    def _reset(self) -> None:
+    def _start(self) -> None:
+        self._byte_bits = WordTable(lambda gram: [self._code_length(tree, gram) for tree in self._trees])
+        self._forget_words()
+
+    def _forget_words(self) -> None:
         self._rows: dict[str, int] = {}
         self._bits = array("d")
-        self._byte_bits: dict[bytes, tuple[float, ...]] = {}
 
     @staticmethod
     def _tree(counts: dict[bytes, int]) -> dict[bytes, dict[int, int]]:
@@ -84,20 +89,14 @@ class LanguageModel:
         return bits + log2(max(1, 256 - len(ruled_out)))
 
     def _add(self, word: str) -> None:
-        known = self._byte_bits
-        total = [0.0] * len(self.languages)
-        for gram in grams(word):
-            if gram not in known:
-                known[gram] = tuple(self._code_length(tree, gram) for tree in self._trees)
-            total = list(map(float.__add__, total, known[gram]))
         self._rows[word] = len(self._rows)
-        self._bits.extend(total)
+        self._bits.extend(map(sum, zip(*map(self._byte_bits.__getitem__, grams(word)), strict=True)))
 
     def code_lengths(self, text: str) -> np.ndarray:
         """Bits for a whole text, one number per language."""
         words = text.split()
-        if len(self._rows) > KEPT_WORDS:
-            self._reset()
+        if len(self._rows) > KEPT:
+            self._forget_words()
         for word in set(words).difference(self._rows):
             self._add(word)
         rows = np.fromiter(map(self._rows.__getitem__, words), dtype=np.int64, count=len(words))
