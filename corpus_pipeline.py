@@ -13,7 +13,7 @@ from quarry.llm.exact_copies import keep_one_copy
 from quarry.llm.near_copies import keep_one_near_copy
 from quarry.llm.packing import pack_documents
 from quarry.llm.quality import keep_good
-from quarry.llm.repeated_text import remove_later_copies
+from quarry.llm.repeated_text import LONG_BYTES, OVER_50_WORDS, remove_later_copies
 from quarry.llm.staging import documents_of, stage
 
 
@@ -33,8 +33,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with long passages left only where they occur first."""
-    cleaned = remove_later_copies(docs)
+    """All documents, with passages of over 50 words, or of 400 bytes, left only where they occur first."""
+    cleaned = remove_later_copies(docs, LONG_BYTES, OVER_50_WORDS)
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return cleaned

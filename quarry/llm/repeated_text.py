@@ -15,20 +15,25 @@ strings are first dealt out such that equal ones meet:
 
 Runs with a very common key are too many for one task. Their 400-byte strings
 are counted by digest instead, which gives the same answer.
+
+Passages can also be measured in words. A text is then a string of word hashes
+in place of bytes, and what separates the words does not count.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import blake2b, sha256
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.staging import documents_of, map_columns, stage
-from quarry.llm.words import prefix_sums, range_hashes
+from quarry.llm.words import bounds, prefix_sums, range_hashes, run_hashes, word_hashes
 
 MIN_REPEAT_BYTES = 400
 GRAM_BYTES = 128
@@ -42,6 +47,23 @@ KINDS_PER_TASK = 2000
 _PLACE_BITS = np.uint64(BLOCK_STARTS.bit_length())
 
 
+class Least(NamedTuple):
+    """The shortest strings that count as passages, and the grams in them by which they are dealt out."""
+
+    size: int
+    gram: int
+    unit: type[np.unsignedinteger]  # uint8 for bytes, uint64 for word hashes
+
+    @property
+    def width(self) -> int:
+        """Bytes of one unit."""
+        return np.dtype(self.unit).itemsize
+
+
+LONG_BYTES = Least(MIN_REPEAT_BYTES, GRAM_BYTES, np.uint8)
+OVER_50_WORDS = Least(51, 16, np.uint64)
+
+
 def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     """The least of every so many consecutive values."""
     rows = -(-len(values) // width)
@@ -54,15 +76,16 @@ def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n], ahead[width - 1 : width - 1 + n])
 
 
-def runs_of(data: bytes) -> Iterator[tuple[int, int, int]]:
+def runs_of(data: bytes, least_passage: Least = LONG_BYTES) -> Iterator[tuple[int, int, int]]:
     """Runs of start positions of a text: key, first start and number of starts."""
-    codes = np.frombuffer(data, dtype=np.uint8)
-    for block in range(0, len(codes) - MIN_REPEAT_BYTES + 1, BLOCK_STARTS):
-        part = codes[block : block + BLOCK_STARTS + MIN_REPEAT_BYTES - 1]
-        places = np.arange(len(part) - GRAM_BYTES + 1)
-        hashes = range_hashes(prefix_sums(part), places, places + GRAM_BYTES)
+    size, gram, unit = least_passage
+    codes = np.frombuffer(data, dtype=unit)
+    for block in range(0, len(codes) - size + 1, BLOCK_STARTS):
+        part = codes[block : block + BLOCK_STARTS + size - 1]
+        places = np.arange(len(part) - gram + 1)
+        hashes = range_hashes(prefix_sums(part), places, places + gram) if unit is np.uint8 else run_hashes(part, gram)
         ranked = (hashes >> _PLACE_BITS << _PLACE_BITS) | places.astype(np.uint64)
-        least = _sliding_least(ranked, MIN_REPEAT_BYTES - GRAM_BYTES + 1)
+        least = _sliding_least(ranked, size - gram + 1)
         chosen = (least & ((np.uint64(1) << _PLACE_BITS) - np.uint64(1))).astype(np.int64)
         firsts = np.concatenate([[0], np.flatnonzero(np.diff(chosen)) + 1])
         sizes = np.diff(np.append(firsts, len(chosen)))
@@ -86,12 +109,15 @@ def nearest_smaller(values: np.ndarray) -> np.ndarray:
 
 
 def names_of_strings(codes: np.ndarray, size: int) -> np.ndarray:
-    """Ranks of the strings of one size, 8 at least, at every place, by doubling; zeros follow the last byte."""
-    padded = np.concatenate([codes, np.zeros(8, dtype=np.uint8)]).astype(np.uint64)
-    words = np.zeros(len(codes), dtype=np.uint64)
-    for i in range(8):
-        words = words << np.uint64(8) | padded[i : i + len(codes)]
-    names, covered = np.unique(words, return_inverse=True)[1], 8
+    """Ranks of the strings of one size, 8 bytes at least, at every place, by doubling; zeros follow the last one."""
+    covered = 8 // codes.itemsize
+    words = codes
+    if covered > 1:
+        padded = np.concatenate([codes, np.zeros(8, dtype=np.uint8)]).astype(np.uint64)
+        words = np.zeros(len(codes), dtype=np.uint64)
+        for i in range(8):
+            words = words << np.uint64(8) | padded[i : i + len(codes)]
+    names = np.unique(words, return_inverse=True)[1]
     while covered < size:
         step = min(covered, size - covered)
         after = np.zeros_like(names)
@@ -124,20 +150,20 @@ def _spans(hits: np.ndarray) -> list[int]:
     return np.flatnonzero(np.diff(np.concatenate([[0], hits.astype(np.int8), [0]]))).tolist()
 
 
-def _compare_kinds(segments: DataFrame) -> DataFrame:
+def _compare_kinds(segments: DataFrame, least: Least) -> DataFrame:
     """key, digest, earlier and later: spans of starts in each kind of run that match other kinds."""
     schema = pa.schema(
         [("key", pa.int64()), ("digest", pa.binary()), ("earlier", pa.list_(pa.int32())), ("later", pa.list_(pa.int32()))]
     )
 
     def solve(rows: list[tuple]) -> pa.RecordBatch:
-        codes = np.frombuffer(b"".join([r[3] for r in rows]), dtype=np.uint8)
-        ends = np.cumsum([len(r[3]) for r in rows])
+        codes = np.frombuffer(b"".join([r[3] for r in rows]), dtype=least.unit)
+        lengths = np.array([len(r[3]) for r in rows]) // least.width
         sizes = [r[2] for r in rows]
-        firsts = ends - [len(r[3]) for r in rows]
+        firsts = np.cumsum(lengths) - lengths
         starts = np.concatenate([np.arange(f, f + n) for f, n in zip(firsts, sizes, strict=True)])
         cuts = np.cumsum(sizes)[:-1]
-        earlier, later = (np.split(hits, cuts) for hits in factor_matches(codes, starts))
+        earlier, later = (np.split(hits, cuts) for hits in factor_matches(codes, starts, least.size))
         columns = [[r[0] for r in rows], [r[1] for r in rows], list(map(_spans, earlier)), list(map(_spans, later))]
         return pa.RecordBatch.from_arrays([pa.array(c, type=f.type) for c, f in zip(columns, schema, strict=True)], schema=schema)
 
@@ -160,12 +186,13 @@ def _compare_kinds(segments: DataFrame) -> DataFrame:
     )
 
 
-def _count_strings(segments: DataFrame) -> DataFrame:
-    """The same as _compare_kinds, from digests of all 400-byte strings."""
+def _count_strings(segments: DataFrame, least: Least) -> DataFrame:
+    """The same as _compare_kinds, from digests of all strings of the least size."""
+    width = least.width
 
     def name(keys: list, digests: list, sizes: list, parts: list) -> dict[str, list]:
         rows = [
-            (key, digest, i, blake2b(part[i : i + MIN_REPEAT_BYTES], digest_size=16).digest())
+            (key, digest, i, blake2b(part[i * width : (i + least.size) * width], digest_size=16).digest())
             for key, digest, size, part in zip(keys, digests, sizes, parts, strict=True)
             for i in range(size)
         ]
@@ -188,22 +215,28 @@ def _same_text(left: str, right: str) -> Column:
     return F.expr(f"{left}.doc_id <=> {right}.doc_id and {left}.print = {right}.print")
 
 
-def repeated_spans(documents: DataFrame, keep_first: bool) -> DataFrame:
-    """doc_id, print (xxhash64 of the text) and spans of the bytes to remove from each text.
+def _hashes_of_words(texts):
+    return texts.map(lambda text: word_hashes((text or "").encode("utf-8")).tobytes())
+
+
+def repeated_spans(documents: DataFrame, keep_first: bool, least: Least = LONG_BYTES) -> DataFrame:
+    """doc_id, print (xxhash64 of the text) and spans of the bytes, or words, to remove from each text.
 
     spans holds arrays of alternating first and end places, not merged. With keep_first,
     the copy in the document with the smallest doc_id stays, and the first one
     inside a document; otherwise every copy is listed. Texts without repeats
     have no row.
     """
-    rows = documents.select("doc_id", F.xxhash64("text").alias("print"), "text")
+    width = least.width
+    data = F.col("text").cast("binary") if least.unit is np.uint8 else F.pandas_udf(_hashes_of_words, "binary")("text")
+    rows = documents.select("doc_id", F.xxhash64("text").alias("print"), data.alias("data"))
 
-    def cut(ids: list, prints: list, texts: list[str | None]) -> dict[str, list]:
+    def cut(ids: list, prints: list, texts: list[bytes | None]) -> dict[str, list]:
         found = []
         for doc_id, mark, text in zip(ids, prints, texts, strict=True):
-            data = (text or "").encode("utf-8")
-            for key, start, size in runs_of(data):
-                digest = blake2b(data[start : start + size - 1 + MIN_REPEAT_BYTES], digest_size=16).digest()
+            data = text or b""
+            for key, start, size in runs_of(data, least):
+                digest = blake2b(data[start * width : (start + size - 1 + least.size) * width], digest_size=16).digest()
                 found.append((doc_id, mark, key, digest, start, size))
         names = ("doc_id", "print", "key", "digest", "start", "size")
         return {name: [row[i] for row in found] for i, name in enumerate(names)}
@@ -224,18 +257,20 @@ def repeated_spans(documents: DataFrame, keep_first: bool) -> DataFrame:
         .groupBy("first.doc_id", "first.print")
         .agg(F.collect_list(F.struct("key", "digest", "kinds", "size", "first")).alias("wanted"))
     )
-    texts = rows.alias("rows").join(wanted.alias("wanted"), _same_text("rows", "wanted")).select("text", "wanted.wanted")
+    texts = rows.alias("rows").join(wanted.alias("wanted"), _same_text("rows", "wanted")).select("data", "wanted.wanted")
     segments = stage(
-        texts.select(F.col("text").cast("binary").alias("text"), F.explode("wanted").alias("one"))
+        texts.select("data", F.explode("wanted").alias("one"))
         .select(
             "one.*",
-            F.substring("text", F.col("one.first.start") + 1, F.col("one.size") - 1 + MIN_REPEAT_BYTES).alias("segment"),
+            F.substring(
+                "data", F.col("one.first.start") * width + 1, (F.col("one.size") - 1 + least.size) * width
+            ).alias("segment"),
         )
         .dropDuplicates(["key", "digest"]),
         "segments",
     )
-    matches = _compare_kinds(segments.filter(F.col("kinds") <= KINDS_PER_TASK)).unionByName(
-        _count_strings(segments.filter(F.col("kinds") > KINDS_PER_TASK))
+    matches = _compare_kinds(segments.filter(F.col("kinds") <= KINDS_PER_TASK), least).unionByName(
+        _count_strings(segments.filter(F.col("kinds") > KINDS_PER_TASK), least)
     )
     verdicts = kinds.join(stage(matches, "matches"), ["key", "digest"], "left")
 
@@ -249,7 +284,7 @@ def repeated_spans(documents: DataFrame, keep_first: bool) -> DataFrame:
     found = runs.join(verdicts.select("key", "digest", "first", "n", "earlier", "later"), ["key", "digest"])
     # The end of a span of starts is the end of the string at its last start.
     spans = F.transform(
-        hits, lambda at, i: F.col("start") + at + F.when(i % 2 == 1, F.lit(MIN_REPEAT_BYTES - 1)).otherwise(F.lit(0))
+        hits, lambda at, i: F.col("start") + at + F.when(i % 2 == 1, F.lit(least.size - 1)).otherwise(F.lit(0))
     )
     return found.select("doc_id", "print", spans.alias("spans")).filter(F.size("spans") > 0).groupBy("doc_id", "print").agg(
         F.collect_list("spans").alias("spans")
@@ -273,10 +308,13 @@ def without(data: bytes, spans: list[tuple[int, int]]) -> bytes:
     return b"".join([data[edges[i] : edges[i + 1]] for i in range(0, len(edges), 2)])
 
 
-def _with_spans(documents: DataFrame, keep_first: bool) -> DataFrame:
-    rows = documents.withColumn("print", F.xxhash64("text")).alias("rows")
-    found = repeated_spans(documents, keep_first).alias("found")
-    return rows.join(found, _same_text("rows", "found"), "left")
+def _with_spans(documents: DataFrame, keep_first: bool, *leasts: Least) -> DataFrame:
+    """rows, the documents, with the spans of each kind of passage in found0, found1 and so on."""
+    joined = documents.withColumn("print", F.xxhash64("text")).alias("rows")
+    for i, least in enumerate(leasts):
+        found = repeated_spans(documents, keep_first, least).alias(f"found{i}")
+        joined = joined.join(found, _same_text("rows", f"found{i}"), "left")
+    return joined
 
 
 def measure_repeats(documents: DataFrame) -> DataFrame:
@@ -296,31 +334,43 @@ def measure_repeats(documents: DataFrame) -> DataFrame:
             found["kept_sha256"].append(sha256(without(data, own)).hexdigest())
         return found
 
-    joined = _with_spans(documents, keep_first=False).select("rows.doc_id", "rows.text", "found.spans")
+    joined = _with_spans(documents, False, LONG_BYTES).select("rows.doc_id", "rows.text", "found0.spans")
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     return map_columns(joined, joined.columns, digest, schema)
 
 
-def remove_later_copies(documents: DataFrame) -> DataFrame:
+def remove_later_copies(documents: DataFrame, *leasts: Least) -> DataFrame:
     """The rows of documents with only the first copy of every repeat left in their texts.
 
-    A character that a removed span cuts through goes as a whole.
+    leasts are the shortest repeats that count, LONG_BYTES if none are given; with
+    several, a repeat goes that is long enough by one of them. A character that
+    a removed span cuts through goes as a whole.
     """
+    leasts = leasts or (LONG_BYTES,)
 
-    def clean(texts, spans):
-        return texts.combine(spans, _cleaned)
+    def clean(texts: pd.Series, *spans: pd.Series) -> pd.Series:
+        return pd.Series([_cleaned(text, leasts, own) for text, *own in zip(texts, *spans, strict=True)], dtype=object)
 
-    joined = _with_spans(documents, keep_first=True)
-    cleaned = F.when(F.col("found.spans").isNull(), F.col("rows.text")).otherwise(
-        F.pandas_udf(clean, "string")(F.col("rows.text"), F.col("found.spans"))
+    joined = _with_spans(documents, True, *leasts)
+    spans = [F.col(f"found{i}.spans") for i in range(len(leasts))]
+    cleaned = F.when(F.coalesce(*spans).isNull(), F.col("rows.text")).otherwise(
+        F.pandas_udf(clean, "string")(F.col("rows.text"), *spans)
     )
     return joined.select(*(cleaned.alias(c) if c == "text" else F.col(f"rows.`{c}`") for c in documents.columns))
 
 
-def _cleaned(text: str | None, spans: list | None) -> str | None:
-    if spans is None:
+def _cleaned(text: str | None, leasts: tuple[Least, ...], spans: list) -> str | None:
+    if all(own is None for own in spans):
         return text
-    return without(text.encode("utf-8"), merged(spans)).decode("utf-8", "ignore")
+    data = text.encode("utf-8")
+    gone: list[list[int]] = []
+    for least, own in zip(leasts, spans, strict=True):
+        found = merged(own)
+        if found and least.unit is not np.uint8:
+            starts, ends = bounds(np.frombuffer(data, dtype=np.uint8))
+            found = [(int(starts[first]), int(ends[end - 1])) for first, end in found]
+        gone += map(list, found)
+    return without(data, merged(gone)).decode("utf-8", "ignore")
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

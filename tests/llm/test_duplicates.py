@@ -9,6 +9,7 @@ from hashlib import sha256
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from quarry.llm import near_copies, repeated_text
 from quarry.llm.components import connected_components
 from quarry.llm.exact_copies import BLOCK_BYTES, keep_one_copy, mark_copies
@@ -156,3 +157,24 @@ def test_first_copies_stay(spark):
     assert found[33] == texts[33][: texts[33].index(prose(7, 200))]
     assert len(found[32]) == repeated_text.MIN_REPEAT_BYTES * 0 + len(found[32]) < 1500
     assert found[5] == prose(3, 5) or texts[5].endswith(found[5])
+
+
+@pytest.mark.parametrize("kinds_per_task", [3000, 0])
+def test_later_copies_of_over_50_words_go(spark, monkeypatch, kinds_per_task):
+    monkeypatch.setattr(repeated_text, "KINDS_PER_TASK", kinds_per_task)
+    short = [f"w{i}" for i in range(51)]
+    assert len(" ".join(short)) < repeated_text.MIN_REPEAT_BYTES
+    long = "".join(f"ö{i}" for i in range(120))  # one word, but many bytes
+    rows = [
+        (1, f"{prose(20, 30)} {' '.join(short)} {prose(21, 30)}"),
+        (2, f"{prose(22, 30)} {'  '.join(short)} {prose(23, 30)}"),
+        (3, f"{prose(24, 30)} {' '.join(short[:50])} {prose(25, 30)}"),
+        (4, f"a {long} b"), (5, f"c {long} d"), (6, None),
+    ]
+    table = documents(spark, rows)
+    cleaned = corpus_pipeline.cut_repeated_passages(spark, table, "")
+    found = {row.doc_id: row.text for row in cleaned.collect()}
+    texts = dict(rows)
+    assert [found[i] for i in (1, 3, 4, 6)] == [texts[i] for i in (1, 3, 4, 6)]
+    assert found[2] == f"{prose(22, 30)}  {prose(23, 30)}"
+    assert found[5] == "cd"
