@@ -1,8 +1,9 @@
 """Licences of source files from their notices, or from the folders above them.
 
 Every line of a file is compared with the notices of known licences by the
-cosine of their TF-IDF vectors; the rarity of words is counted over the lines
-of all files. A file without a notice of its own has the licence of the
+cosine of their TF-IDF vectors; the rarity of every word is counted over the
+lines of all files. Words on many lines are few, and every task knows their
+counts; counts of rare words are joined to the lines that may be notices. A file without a notice of its own has the licence of the
 nearest folder above it that holds a licence file.
 """
 
@@ -32,6 +33,8 @@ TEMPLATES = [
     ("LicenseRef-Proprietary", "All rights reserved"),
 ]
 MIN_COSINE = 0.75
+# Share of all lines from which a term counts as frequent.
+FREQUENT_SHARE = 0.001
 # Names of files whose licence holds for their folder and the folders in it.
 FOLDER_FILES = r"(?i)^(licen[cs]e|copying|notice)([.-].*)?$"
 
@@ -54,13 +57,13 @@ class NoticeIndex:
     """Sparse TF-IDF vectors of the known notices."""
 
     def __init__(self, lines: int, lines_with: dict[str, int]):
-        """lines_with counts the lines that have each term of the notices."""
+        """lines_with counts the lines that have each term of the notices, and each frequent term."""
         self._lines = lines
-        self._lines_with = lines_with
+        self._lines_with = dict.fromkeys(notice_terms(), 0) | lines_with
         self._notices = []
         self.telling: set[str] = set()
         for name, notice in TEMPLATES:
-            vector = self._vector(terms(notice))
+            vector = self._vector(terms(notice), {})
             self._notices.append((name, vector))
             # Without its heaviest terms, what is left of a notice is too little for a match.
             left = 1.0
@@ -70,22 +73,31 @@ class NoticeIndex:
                 self.telling.add(term)
                 left -= vector[term] ** 2
 
-    def _weight(self, term: str) -> float:
-        return log((1 + self._lines) / (1 + self._lines_with.get(term, 0))) + 1
-
-    def _vector(self, counts: Counter) -> dict[str, float]:
-        weights = {term: n * self._weight(term) for term, n in counts.items()}
+    def _vector(self, counts: Counter, rare: dict[str, int]) -> dict[str, float]:
+        """Weights of terms; a rare one without a count has the least weight that it can have."""
+        most = self._lines * FREQUENT_SHARE
+        weights = {}
+        for term, n in counts.items():
+            lines_with = self._lines_with.get(term)
+            if lines_with is None:
+                lines_with = rare.get(term, most)
+            weights[term] = n * (log((1 + self._lines) / (1 + lines_with)) + 1)
         norm = sqrt(sum(w * w for w in weights.values()))
         return {term: w / norm for term, w in weights.items()}
 
-    def closest(self, text: str) -> Notice | None:
-        """The best match among the lines of a text; of equal ones the first notice."""
+    def candidates(self, text: str) -> tuple[list[str], list[str]]:
+        """The lines of a text that may match a notice, and the rare terms in them."""
+        lines = [line for line in text.split("\n") if self.closest([line], {})]
+        return lines, sorted({term for line in lines for term in terms(line)} - self._lines_with.keys())
+
+    def closest(self, lines: list[str], rare: dict[str, int]) -> Notice | None:
+        """The best match among lines, with the counts of their rare terms; of equal ones the first notice."""
         best = None
-        for line in text.split("\n"):
+        for line in lines:
             counts = terms(line)
             if self.telling.isdisjoint(counts):
                 continue
-            own = self._vector(counts)
+            own = self._vector(counts, rare)
             for name, vector in self._notices:
                 score = sum(w * own[term] for term, w in vector.items() if term in own)
                 if score >= MIN_COSINE and (best is None or score > best.score + 1e-12):
@@ -93,21 +105,69 @@ class NoticeIndex:
         return best
 
 
-def count_terms(files: DataFrame) -> NoticeIndex:
-    """The notices weighted by how many lines of all files have their terms."""
-    known = frozenset(term for _, notice in TEMPLATES for term in terms(notice))
+def notice_terms() -> set[str]:
+    """All terms of the known notices."""
+    return {term for _, notice in TEMPLATES for term in terms(notice)}
+
+
+def count_lines(files: DataFrame) -> DataFrame:
+    """term and lines, the number of lines of all files that have it; the empty term counts all lines."""
 
     def count(texts: list[str | None]) -> dict[str, list]:
         found: Counter = Counter()
         for text in texts:
-            for line in (text or "").split("\n"):
-                found[""] += 1
-                found.update(known.intersection(_TERM.findall(line.lower())))
+            lines = (text or "").lower().split("\n")
+            found[""] += len(lines)
+            for line in lines:
+                found.update(set(_TERM.findall(line)))
         return {"term": list(found), "lines": list(found.values())}
 
-    found = map_columns(files, ["text"], count, "term string, lines long").groupBy("term").agg(F.sum("lines").alias("lines"))
-    lines_with = {row.term: row.lines for row in found.collect()}  # a row for each term of the notices at most
-    return NoticeIndex(lines_with.pop("", 0), lines_with)
+    return map_columns(files, ["text"], count, "term string, lines long").groupBy("term").agg(F.sum("lines").alias("lines"))
+
+
+def index_notices(line_counts: DataFrame) -> NoticeIndex:
+    """The notices weighted by how many lines have their terms."""
+    total = line_counts.filter("term = ''").first()
+    lines = total.lines if total else 0
+    # Few terms can be on so large a share of the lines, however many lines there are.
+    wanted = F.col("term").isin(sorted(notice_terms())) | (F.col("lines") >= lines * FREQUENT_SHARE)
+    return NoticeIndex(lines, {row.term: row.lines for row in line_counts.filter("term != ''").filter(wanted).collect()})
+
+
+def own_notices(files: DataFrame) -> DataFrame:
+    """file_id, path, license and score of every file by its own lines."""
+    line_counts = stage(count_lines(files), "line-counts")
+    shared = files.sparkSession.sparkContext.broadcast(index_notices(line_counts))
+
+    def find(ids: list, paths: list, texts: list[str | None]) -> dict[str, list]:
+        found = [shared.value.candidates(text or "") for text in texts]
+        return {"file_id": ids, "path": paths, "candidates": [f[0] for f in found], "rare": [f[1] for f in found]}
+
+    def score(ids: list, paths: list, candidates: list[list[str]], rare: list) -> dict[str, list]:
+        found = [
+            shared.value.closest(lines, {one["term"]: one["lines"] for one in own or ()})
+            for lines, own in zip(candidates, rare, strict=True)
+        ]
+        return {
+            "file_id": ids,
+            "path": paths,
+            "license": [f and f.license for f in found],
+            "score": [f and f.score for f in found],
+        }
+
+    schema = "file_id long, path string, candidates array<string>, rare array<string>"
+    found = map_columns(files, ["file_id", "path", "text"], find, schema)
+    found = stage(found.withColumn("row", F.monotonically_increasing_id()), "notice-lines")
+    counts = (
+        found.select("row", F.explode("rare").alias("term"))
+        .join(line_counts, "term")
+        .groupBy("row")
+        .agg(F.collect_list(F.struct("term", "lines")).alias("counts"))
+    )
+    return map_columns(
+        found.join(counts, "row", "left"), ["file_id", "path", "candidates", "counts"], score,
+        "file_id long, path string, license string, score double",
+    )
 
 
 def _folders_above(folder):
@@ -126,18 +186,7 @@ def scan_licenses(files: DataFrame) -> DataFrame:
     first licence by name. A null path belongs to no folder, a null text has no
     notice, and repeated rows are scanned one by one.
     """
-    shared = files.sparkSession.sparkContext.broadcast(count_terms(files))
-
-    def scan(ids: list, paths: list, texts: list[str | None]) -> dict[str, list]:
-        found = [shared.value.closest(text or "") for text in texts]
-        return {
-            "file_id": ids,
-            "path": paths,
-            "license": [f and f.license for f in found],
-            "score": [f and f.score for f in found],
-        }
-
-    own = map_columns(files, ["file_id", "path", "text"], scan, "file_id long, path string, license string, score double")
+    own = own_notices(files)
     own = stage(own.withColumn("folder", F.regexp_replace("path", "/?[^/]*$", "")), "notices")
     of_folders = own.filter("license is not null").filter(F.regexp_extract("path", "[^/]*$", 0).rlike(FOLDER_FILES))
     of_folders = of_folders.groupBy(F.col("folder").alias("above")).agg(
