@@ -25,8 +25,8 @@ from quarry.llm.memo import WordTable
 from quarry.llm.staging import documents_of, map_columns
 
 CONTEXT_BYTES = 4
-# Labelled documents that the trees are grown from, drawn by a hash of the row.
-TRAINING_DOCUMENTS = 3000
+# Labelled documents that each language's tree is grown from, drawn by a hash of the row.
+TRAINING_DOCUMENTS = 1000
 UNDETERMINED = "und"
 # Words of which the code lengths are kept.
 KEPT = 1_000_000
@@ -112,10 +112,14 @@ class LanguageModel:
 
 
 def fit_languages(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> LanguageModel:
-    """Grow the trees from about so many rows of a table with the columns doc_id, text and lang."""
+    """Grow the trees from a table with the columns doc_id, text and lang.
+
+    About so many rows of each language are drawn, or all if it has no more.
+    """
     rows = labelled.filter("text is not null and lang is not null").select("doc_id", "text", "lang")
-    share = min(1.0, documents / max(1, rows.count()))
-    drawn = rows.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sizes = rows.groupBy("lang").agg(F.count("*").alias("rows"))
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 50)) / float(1 << 50)
+    drawn = rows.join(F.broadcast(sizes), "lang").filter(place * F.col("rows") < documents)
 
     def count(texts: list[str], languages: list[str]) -> dict[str, list]:
         found: Counter = Counter()
