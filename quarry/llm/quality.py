@@ -12,6 +12,7 @@ rejections per second, stopping at the first that rejects.
 from __future__ import annotations
 
 import time
+import unicodedata
 from collections.abc import Callable, Iterable
 from functools import cache, cached_property
 
@@ -48,9 +49,13 @@ MEASURES = (
 
 @cache
 def _letter_kinds() -> np.ndarray:
-    """For every code point: 0 for no letter, 1 for a letter, 2 for a capital letter."""
+    """For every code point: 0 for no letter, 1 for a letter, 2 for a capital letter.
+
+    Marks that combine with letters, such as vowel signs, count as letters.
+    """
     every = map(chr, range(0x110000))
-    return np.fromiter((c.isalpha() + c.isupper() for c in every), dtype=np.uint8, count=0x110000)
+    kinds = (c.isalpha() + c.isupper() + (unicodedata.category(c) in ("Mn", "Mc")) for c in every)
+    return np.fromiter(kinds, dtype=np.uint8, count=0x110000)
 
 
 class Measures:
