@@ -1,9 +1,9 @@
 """Licences of source files from their notices, or from the folders above them.
 
-Every line of a file is compared with the notices of known licences by the
-cosine of their TF-IDF vectors; the rarity of every word is counted over the
+The lines of a file, its header comment and its whole text are compared with the
+notices, headers and texts of known licences by the cosine of their TF-IDF vectors; the rarity of every word is counted over the
 lines of all files. Words on many lines are few, and every task knows their
-counts; counts of rare words are joined to the lines that may be notices. A file without a notice of its own has the licence of the
+counts; counts of rare words are joined to the passages that may be notices. A file without a notice of its own has the licence of the
 nearest folder above it that holds a licence file.
 """
 
@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from functools import cache
 from math import log, sqrt
+from pathlib import Path
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -31,7 +33,41 @@ TEMPLATES = [
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("MPL-2.0", "subject to the terms of the Mozilla Public License, version 2.0"),
     ("LicenseRef-Proprietary", "All rights reserved"),
+    (
+        "Apache-2.0",
+        """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
+        with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
+        Unless required by applicable law or agreed to in writing, software distributed under the License is distributed
+        on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for
+        the specific language governing permissions and limitations under the License.""",
+    ),
+    *(
+        (
+            f"{short}-{version}",
+            f"""This program is free software; you can redistribute it and/or modify it under the terms of the GNU {name}
+            as published by the Free Software Foundation; either version {version.removesuffix(".0")} of the License, or
+            (at your option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT
+            ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the
+            GNU {name} for more details. You should have received a copy of the GNU {name} along with this program.
+            If not, see <https://www.gnu.org/licenses/>.""",
+        )
+        for short, name, version in (
+            ("GPL", "General Public License", "2.0"),
+            ("GPL", "General Public License", "3.0"),
+            ("LGPL", "Lesser General Public License", "2.1"),
+            ("LGPL", "Lesser General Public License", "3.0"),
+        )
+    ),
+    (
+        "MPL-2.0",
+        """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
+        not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    ),
 ]
+# Says nothing where another licence is named, since licence texts have these words too.
+PROPRIETARY = "LicenseRef-Proprietary"
+# Whole licences, each in a file named by its identifier.
+TEXTS = Path(__file__).parent / "license_texts"
 MIN_COSINE = 0.75
 # Share of all lines from which a term counts as frequent.
 FREQUENT_SHARE = 0.001
@@ -39,6 +75,23 @@ FREQUENT_SHARE = 0.001
 FOLDER_FILES = r"(?i)^(licen[cs]e|copying|notice)([.-].*)?$"
 
 _TERM = re.compile(r"[a-z]+|[0-9]+(?:\.[0-9]+)*")
+_HEADER = re.compile(
+    r"(?:\s*(?:/\*.*?\*/|<!--.*?-->|\"{3}.*?\"{3}|'{3}.*?'{3}|(?:#|//|--|;|%)[^\n]*))+", re.DOTALL
+)
+_BLANK_COMMENT = re.compile(r"\n[^\w\n]*(?=\n)")
+
+
+@cache
+def templates() -> list[tuple[str, str]]:
+    """Notices, headers and whole texts of licences with their identifiers."""
+    return TEMPLATES + [(path.stem, path.read_text("utf-8")) for path in sorted(TEXTS.glob("*.txt"))]
+
+
+def passages(text: str) -> list[str]:
+    """What may be a notice: each line, the header comment and its paragraphs, and the whole text."""
+    header = _HEADER.match(text)
+    parts = [header[0], *_BLANK_COMMENT.split(header[0])] if header else []
+    return list(dict.fromkeys([*text.split("\n"), *parts, text]))
 
 
 def terms(line: str) -> Counter:
@@ -60,11 +113,13 @@ class NoticeIndex:
         """lines_with counts the lines that have each term of the notices, and each frequent term."""
         self._lines = lines
         self._lines_with = dict.fromkeys(notice_terms(), 0) | lines_with
-        self._notices = []
+        self._names = [name for name, _ in templates()]
+        self._weights: dict[str, list[tuple[int, float]]] = {}  # of each term in the notices that have it
         self.telling: set[str] = set()
-        for name, notice in TEMPLATES:
+        for i, (_, notice) in enumerate(templates()):
             vector = self._vector(terms(notice), {})
-            self._notices.append((name, vector))
+            for term, weight in vector.items():
+                self._weights.setdefault(term, []).append((i, weight))
             # Without its heaviest terms, what is left of a notice is too little for a match.
             left = 1.0
             for term in sorted(vector, key=vector.__getitem__, reverse=True):
@@ -86,28 +141,35 @@ class NoticeIndex:
         return {term: w / norm for term, w in weights.items()}
 
     def candidates(self, text: str) -> tuple[list[str], list[str]]:
-        """The lines of a text that may match a notice, and the rare terms in them."""
-        lines = [line for line in text.split("\n") if self.closest([line], {})]
-        return lines, sorted({term for line in lines for term in terms(line)} - self._lines_with.keys())
+        """The passages of a text that may match a notice, and the rare terms in them."""
+        found = [passage for passage in passages(text) if self.closest([passage], {})]
+        return found, sorted({term for passage in found for term in terms(passage)} - self._lines_with.keys())
 
-    def closest(self, lines: list[str], rare: dict[str, int]) -> Notice | None:
-        """The best match among lines, with the counts of their rare terms; of equal ones the first notice."""
+    def closest(self, found: list[str], rare: dict[str, int]) -> Notice | None:
+        """The best match among passages, with the counts of their rare terms; of equal ones the first notice."""
         best = None
-        for line in lines:
-            counts = terms(line)
+        for passage in found:
+            counts = terms(passage)
             if self.telling.isdisjoint(counts):
                 continue
             own = self._vector(counts, rare)
-            for name, vector in self._notices:
-                score = sum(w * own[term] for term, w in vector.items() if term in own)
-                if score >= MIN_COSINE and (best is None or score > best.score + 1e-12):
+            scores = [0.0] * len(self._names)
+            for term, weight in own.items():
+                for i, w in self._weights.get(term, ()):
+                    scores[i] += w * weight
+            for name, score in zip(self._names, scores, strict=True):
+                if score >= MIN_COSINE and (best is None or _rank(name, score) > _rank(best.license, best.score + 1e-12)):
                     best = Notice(name, score)
         return best
 
 
+def _rank(name: str, score: float) -> tuple[bool, float]:
+    return name != PROPRIETARY, score
+
+
 def notice_terms() -> set[str]:
     """All terms of the known notices."""
-    return {term for _, notice in TEMPLATES for term in terms(notice)}
+    return {term for _, notice in templates() for term in terms(notice)}
 
 
 def count_lines(files: DataFrame) -> DataFrame:
@@ -135,7 +197,7 @@ def index_notices(line_counts: DataFrame) -> NoticeIndex:
 
 
 def own_notices(files: DataFrame) -> DataFrame:
-    """file_id, path, license and score of every file by its own lines."""
+    """file_id, path, license and score of every file by its own text."""
     line_counts = stage(count_lines(files), "line-counts")
     shared = files.sparkSession.sparkContext.broadcast(index_notices(line_counts))
 
@@ -157,7 +219,7 @@ def own_notices(files: DataFrame) -> DataFrame:
 
     schema = "file_id long, path string, candidates array<string>, rare array<string>"
     found = map_columns(files, ["file_id", "path", "text"], find, schema)
-    found = stage(found.withColumn("row", F.monotonically_increasing_id()), "notice-lines")
+    found = stage(found.withColumn("row", F.monotonically_increasing_id()), "notice-passages")
     counts = (
         found.select("row", F.explode("rare").alias("term"))
         .join(line_counts, "term")
@@ -190,7 +252,7 @@ def scan_licenses(files: DataFrame) -> DataFrame:
     own = stage(own.withColumn("folder", F.regexp_replace("path", "/?[^/]*$", "")), "notices")
     of_folders = own.filter("license is not null").filter(F.regexp_extract("path", "[^/]*$", 0).rlike(FOLDER_FILES))
     of_folders = of_folders.groupBy(F.col("folder").alias("above")).agg(
-        F.min(F.struct((-F.col("score")).alias("order"), "license")).alias("given")
+        F.min(F.struct((F.col("license") == PROPRIETARY).alias("last"), (-F.col("score")).alias("order"), "license")).alias("given")
     )
     folders = own.filter("license is null and folder is not null").select("folder").distinct()
     nearest = (
