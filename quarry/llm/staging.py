@@ -9,14 +9,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quarry.session import new_path, read_table
 
-# Bytes of text that one slice of an Arrow batch hands to a task at a time.
+# Rows of an Arrow batch that map_columns hands over at a time.
 SLICE_ROWS = 1000
+# Bytes of text in one slice of text_slices.
+SLICE_BYTES = 8 << 20
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:
@@ -57,6 +61,19 @@ def map_columns(
     return df.select(*columns).mapInArrow(run, schema)
 
 
+def text_slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """Batches cut so that the texts of a slice hold SLICE_BYTES at most, or are a single text."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(False).astype(np.int64)
+        ends = np.cumsum(sizes)
+        start = 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(ends, before + SLICE_BYTES, side="right")))
+            yield batch.slice(start, end - start)
+            start = end
+
+
 def _arrow_schema(schema: str) -> pa.Schema:
     from pyspark.sql.pandas.types import to_arrow_schema
 
