@@ -4,7 +4,8 @@ The six-feature job predicts miles per gallon by least squares on a seeded
 70/30 split by car_id; the two-feature job uses horsepower and weight on an
 exact 30% test split and scores hypothetical cars. The rest profiles the
 table: shape, schema inference from a CSV export, preview, random sample,
-distinct rows, value counts and a horsepower/mileage grid.
+distinct rows, value counts and a horsepower/mileage grid. Cross-validation tells
+which of the two models predicts unseen cars better.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import cleaning, metrics, models
+from quarry.functions.hashing import seeded_md5
+from quarry.operators import cleaning, least_squares, metrics, models
 from quarry.operators.retail_reports import value_counts
 from quarry.operators.sampling import (
     exact_split,
@@ -30,6 +32,7 @@ LABEL = "mpg"
 SIX_FEATURES = ["cylinders", "engine_disp", "horsepower", "weight", "accelerate", "year"]
 TWO_FEATURES = ["horsepower", "weight"]
 SPLIT_SEED = 42
+FOLDS = 5
 
 # The what-if grid of hypothetical cars scored by the two-feature model.
 WHAT_IF_HORSEPOWER = [60, 100, 140, 180, 220]
@@ -228,3 +231,40 @@ def mileage_what_if_grid(spark: SparkSession, data_dir: str) -> DataFrame:
         [(hp, w) for hp in WHAT_IF_HORSEPOWER for w in WHAT_IF_WEIGHT], "horsepower int, weight int"
     )
     return models.predict_points(model, cases).select("horsepower", "weight", F.col("prediction").alias("predicted_mpg"))
+
+
+# ------------------------------------------------------------------ choice of model
+
+
+def mileage_cross_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the two-feature and the six-feature model in five-fold cross-validation, and which is better.
+
+    Every car is predicted by the model fitted on the other folds. One scan sums the
+    moments of all folds, from which all ten models are solved, and a second scan
+    measures their errors. Both models are judged on the rows that have all features.
+    """
+    fold = (F.conv(F.substring(seeded_md5(SPLIT_SEED, F.col("car_id")), 1, 8), 16, 10).cast("long") % FOLDS).cast("int")
+    data = _complete(cars(spark, data_dir), [LABEL, *SIX_FEATURES]).withColumn("fold", fold)
+    columns = [*SIX_FEATURES, LABEL]
+    moments = least_squares.moments_by(data, columns, "fold")
+    choices = {"two_features": TWO_FEATURES, "six_features": SIX_FEATURES}
+    predictions = {}
+    for name, features in choices.items():
+        predicted = F.lit(None).cast("double")
+        for held_out in moments:
+            others = sum((m for f, m in moments.items() if f != held_out), least_squares.no_moments(columns))
+            model = least_squares.fit(others, features, LABEL)
+            predicted = F.when(F.col("fold") == held_out, model.prediction()).otherwise(predicted)
+        predictions[name] = predicted
+    measured = data.withColumns(predictions).agg(
+        *[F.struct(*metrics.regression_measures(LABEL, name)).alias(name) for name in choices]
+    )
+    six_is_best = F.coalesce(F.col("six_features.rmse") < F.col("two_features.rmse"), F.lit(False))
+    rows = [
+        F.struct(
+            F.lit(name).alias("model"), F.col(name).test_rows.alias("row_count"), F.col(name).r2.alias("r2"),
+            F.col(name).rmse.alias("rmse"), F.col(name).mae.alias("mae"), is_best.alias("is_best"),
+        )
+        for name, is_best in (("two_features", ~six_is_best), ("six_features", six_is_best))
+    ]
+    return measured.select(F.inline(F.array(*rows)))

@@ -66,6 +66,35 @@ def test_mileage_predictions_match_numpy(spark, tiny_dir):
     assert [r[2] for r in found] == pytest.approx([r[2] for r in want], rel=1e-6)
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_cross_validation_matches_numpy(spark, data_root, folder):
+    root = f"{data_root}/{folder}"
+    rows = [r for r in mileage.cars(spark, root).collect() if None not in (r.mpg, *(r[c] for c in mileage.SIX_FEATURES)) and r.mpg == r.mpg]
+    folds = np.array([int(hashlib.md5(f"42:{r.car_id}".encode()).hexdigest()[:8], 16) % 5 for r in rows])
+    y = np.array([r.mpg for r in rows])
+    want = {}
+    for name, features in (("two_features", mileage.TWO_FEATURES), ("six_features", mileage.SIX_FEATURES)):
+        x = np.array([[1.0, *(r[c] for c in features)] for r in rows])
+        error = np.zeros(len(rows))
+        for fold in range(5):
+            held_out = folds == fold
+            error[held_out] = y[held_out] - x[held_out] @ np.linalg.lstsq(x[~held_out], y[~held_out], rcond=None)[0]
+        want[name] = (len(rows), 1 - sum(error**2) / sum((y - y.mean()) ** 2), math.sqrt(np.mean(error**2)), np.mean(abs(error)))
+    found = {r.model: r for r in mileage.mileage_cross_validation_job(spark, root).collect()}
+    assert found.keys() == want.keys()
+    for name, values in want.items():
+        assert tuple(found[name])[1:5] == pytest.approx(values, rel=1e-8)
+    best = min(want, key=lambda name: want[name][2])
+    assert {name: r.is_best for name, r in found.items()} == {name: name == best for name in want}
+
+
+def test_cross_validation_of_equal_models(spark, tmp_path):
+    schema = "car_id long, mpg double, cylinders int, engine_disp double, horsepower int, weight int, accelerate double, year int, origin string"
+    spark.createDataFrame([(i, 20.0, 4, 97.0, 80, 2000, 14.0, 71, None) for i in range(20)], schema).write.parquet(f"{tmp_path}/car_specs.parquet")
+    found = {r.model: tuple(r)[1:] for r in mileage.mileage_cross_validation_job(spark, str(tmp_path)).collect()}
+    assert found == {"two_features": (20, None, 0.0, 0.0, True), "six_features": (20, None, 0.0, 0.0, False)}
+
+
 def test_patient_predictions_follow_the_coefficients(spark, tiny_dir):
     weights = {row.term: row.coefficient for row in diabetes.logistic_coefficients(spark, tiny_dir).collect()}
     held_out = {row.patient_id for row in diabetes.patient_exact_split(spark, tiny_dir).filter("is_test").collect()}
