@@ -67,13 +67,15 @@ def _with_groups(documents: DataFrame, own: list[str], carry_text: bool) -> Data
     """Per row: own (struct of the named columns), text, text_sha256, keep_id, group_size, kept."""
     text = F.coalesce("text", F.lit("")).cast("binary")
     rows = documents.select(
-        F.struct("doc_id", F.struct(*own).alias("columns")).alias("own"),
+        F.struct("doc_id", F.struct(*[F.col(f"`{c}`") for c in own]).alias("columns")).alias("own"),
         F.monotonically_increasing_id().alias("row"),
         F.octet_length(text).alias("size"),
         F.xxhash64(text).alias("print"),
         F.col("text").cast("binary").alias("text"),
     )
-    shared = rows.groupBy("print", "size").count().filter("count > 1").select("print", "size", F.lit(True).alias("shared"))
+    # Stored first, so that Spark knows its size and need not deal out all texts to join a small table.
+    counts = rows.groupBy("print", "size").count().filter("count > 1")
+    shared = stage(counts.select("print", "size", F.lit(True).alias("shared")), "shared-fingerprints")
     is_shared = F.coalesce("shared", F.lit(False))
     staged = stage(
         rows.join(shared, ["print", "size"], "left").select(
