@@ -264,7 +264,7 @@ def keep_one_near_copy(documents: DataFrame, percent: int = MIN_SIMILARITY_PERCE
     own = F.struct("doc_id", "print")
     dropped = _classes(documents, percent).filter(~own.eqNullSafe(F.struct("keeper.doc_id", "keeper.print")))
     dropped = dropped.select(F.col("doc_id").alias("dropped_id"), F.col("print").alias("dropped_print")).distinct()
-    is_dropped = documents["doc_id"].eqNullSafe(F.col("dropped_id")) & (F.xxhash64(documents["text"]) == F.col("dropped_print"))
+    is_dropped = documents["doc_id"].eqNullSafe(dropped["dropped_id"]) & (F.xxhash64(documents["text"]) == dropped["dropped_print"])
     return documents.join(dropped, is_dropped, "left_anti")
 
 
