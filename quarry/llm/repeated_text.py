@@ -13,8 +13,9 @@ strings are first dealt out such that equal ones meet:
    next smaller position, which gives the longest previous factors; the same
    with greater positions gives later matches.
 
-Runs with a very common key are too many for one task. Their 400-byte strings
-are counted by digest instead, which gives the same answer.
+Runs with a very common key are too many for one task. They are cut again by
+the least of longer grams, which fewer strings have in common. In the end the gram
+is as long as the string, and runs with one key are equal.
 
 Passages can also be measured in words. A text is then a string of word hashes
 in place of bytes, and what separates the words does not count.
@@ -41,8 +42,10 @@ GRAM_BYTES = 128
 BLOCK_STARTS = 1 << 20
 # Suffixes are sorted for about this many bytes at a time, more only if one key has more.
 SORTED_BYTES = 1 << 20
-# Kinds of runs with one key up to which one task compares them.
+# Kinds of runs with one key that one task compares; more are dealt out by longer grams first.
 KINDS_PER_TASK = 2000
+# What a gram lacks of its string shrinks to this part each time.
+NARROWING = 5
 
 _PLACE_BITS = np.uint64(BLOCK_STARTS.bit_length())
 
@@ -60,6 +63,8 @@ class Least(NamedTuple):
         return np.dtype(self.unit).itemsize
 
 
+# The order of start positions: documents without an id come last.
+PLACE = "struct<no_id boolean, doc_id long, print long, start int>"
 LONG_BYTES = Least(MIN_REPEAT_BYTES, GRAM_BYTES, np.uint8)
 OVER_50_WORDS = Least(51, 16, np.uint64)
 
@@ -151,7 +156,7 @@ def _spans(hits: np.ndarray) -> list[int]:
 
 
 def _compare_kinds(segments: DataFrame, least: Least) -> DataFrame:
-    """key, digest, earlier and later: spans of starts in each kind of run that match other kinds."""
+    """key, digest, earlier and other: spans of starts in each kind of run that match earlier, or any, other kinds."""
     schema = pa.schema(
         [("key", pa.int64()), ("digest", pa.binary()), ("earlier", pa.list_(pa.int32())), ("later", pa.list_(pa.int32()))]
     )
@@ -181,42 +186,76 @@ def _compare_kinds(segments: DataFrame, least: Least) -> DataFrame:
             yield solve(rows)
 
     together = segments.repartition("key").sortWithinPartitions("key", "first")
-    return together.select("key", "digest", "size", "segment").mapInArrow(
+    found = together.select("key", "digest", "size", "segment").mapInArrow(
         run, "key long, digest binary, earlier array<int>, later array<int>"
     )
+    return found.select("key", "digest", "earlier", F.concat("earlier", "later").alias("other"))
 
 
-def _count_strings(segments: DataFrame, least: Least) -> DataFrame:
-    """The same as _compare_kinds, from digests of all strings of the least size."""
+def _match_kinds(segments: DataFrame, least: Least) -> DataFrame:
+    """The same as _compare_kinds for any number of kinds with one key (column kinds)."""
+    crowded = segments.filter(F.col("kinds") > KINDS_PER_TASK)
+    found = _compare_kinds(segments.filter(F.col("kinds") <= KINDS_PER_TASK), least)
+    if crowded.isEmpty():
+        return found
     width = least.width
+    longer = least._replace(gram=least.size - (least.size - least.gram) // NARROWING)
+
+    def cut(owners: list[dict], places: list[dict], parts: list[bytes]) -> dict[str, list]:
+        rows = []
+        for owner, place, part in zip(owners, places, parts, strict=True):
+            for key, start, size in runs_of(part, longer):
+                own = part[start * width : (start + size - 1 + least.size) * width]
+                at = place | {"start": place["start"] + start}
+                rows.append((owner, start, at, key, blake2b(own, digest_size=16).digest(), size, own))
+        names = ("owner", "start", "place", "key", "digest", "size", "segment")
+        return {name: [row[i] for row in rows] for i, name in enumerate(names)}
+
+    owner = F.struct("key", "digest").alias("owner")
+    schema = f"owner struct<key long, digest binary>, start int, place {PLACE}, key long, digest binary, size int, segment binary"
+    every = stage(map_columns(crowded.select(owner, "first", "segment"), ["owner", "first", "segment"], cut, schema), "runs")
+    runs = _with_shared_keys(every)
+    kinds, mixed = _kinds_of(runs, F.any_value("segment").alias("segment"))
+    matches = stage(_match_kinds(stage(kinds.join(mixed, "key"), "segments"), longer), "matches")
+    joined = _hits(runs, kinds, matches).groupBy("owner.key", "owner.digest").agg(
+        *[F.flatten(F.collect_list(side)).alias(side) for side in ("earlier", "other")]
+    )
+    return found.unionByName(joined)
+
+
+def _with_shared_keys(runs: DataFrame) -> DataFrame:
+    """The runs whose key another run has too."""
+    shared = stage(runs.groupBy("key").count().filter("count > 1").select("key"), "shared-keys")
+    return stage(runs.join(shared, "key"), "shared-runs")
 
-    def name(keys: list, digests: list, sizes: list, parts: list) -> dict[str, list]:
-        rows = [
-            (key, digest, i, blake2b(part[i * width : (i + least.size) * width], digest_size=16).digest())
-            for key, digest, size, part in zip(keys, digests, sizes, parts, strict=True)
-            for i in range(size)
-        ]
-        return {n: [row[i] for row in rows] for i, n in enumerate(("key", "digest", "place", "name"))}
-
-    named = map_columns(
-        segments, ["key", "digest", "size", "segment"], name, "key long, digest binary, place int, name binary"
-    ).join(segments.select("key", "digest", "first"), ["key", "digest"])
-    at = F.struct("first", "place")
-    ends = named.groupBy("name").agg(F.min(at).alias("least"), F.max(at).alias("greatest")).filter("least < greatest")
-    hits = named.join(ends, "name").groupBy("key", "digest").agg(
-        F.array_sort(F.collect_list(F.when(at > F.col("least"), F.col("place")))).alias("earlier"),
-        F.array_sort(F.collect_list(F.when(at < F.col("greatest"), F.col("place")))).alias("later"),
+
+def _kinds_of(runs: DataFrame, *more: Column) -> tuple[DataFrame, DataFrame]:
+    """Different runs with their first place and number n, and the number of kinds of keys that have several."""
+    kinds = runs.groupBy("key", "digest").agg(
+        F.min("place").alias("first"), F.count("*").alias("n"), F.first("size").alias("size"), *more
+    )
+    kinds = stage(kinds, "kinds")
+    return kinds, stage(kinds.groupBy("key").agg(F.count("*").alias("kinds")).filter("kinds > 1"), "mixed-keys")
+
+
+def _hits(runs: DataFrame, kinds: DataFrame, matches: DataFrame) -> DataFrame:
+    """The runs with spans of starts, counted like their own, whose strings also start earlier, and anywhere else."""
+    none, whole = F.array().cast("array<int>"), F.array(F.lit(0), F.col("size"))
+    verdicts = kinds.join(matches, ["key", "digest"], "left").select("key", "digest", "first", "n", "earlier", "other")
+    earlier = F.when(F.col("place") == F.col("first"), F.coalesce("earlier", none)).otherwise(whole)
+    other = F.when(F.col("n") > 1, whole).otherwise(F.coalesce("other", none))
+    return runs.join(verdicts, ["key", "digest"]).select(
+        *runs.columns, *[F.transform(hits, lambda at: F.col("start") + at).alias(n) for n, hits in (("earlier", earlier), ("other", other))]
     )
-    spans = [F.flatten(F.transform(side, lambda i: F.array(i, i + 1))).alias(side) for side in ("earlier", "later")]
-    return hits.select("key", "digest", *spans)
 
 
 def _same_text(left: str, right: str) -> Column:
     return F.expr(f"{left}.doc_id <=> {right}.doc_id and {left}.print = {right}.print")
 
 
-def _hashes_of_words(texts):
-    return texts.map(lambda text: word_hashes((text or "").encode("utf-8")).tobytes())
+def _units(text: bytes | None, least: Least) -> bytes:
+    """The text in the units of a passage's length: itself, or the hashes of its words."""
+    return (text or b"") if least.unit is np.uint8 else word_hashes(text or b"").tobytes()
 
 
 def repeated_spans(documents: DataFrame, keep_first: bool, least: Least = LONG_BYTES) -> DataFrame:
@@ -228,13 +267,12 @@ def repeated_spans(documents: DataFrame, keep_first: bool, least: Least = LONG_B
     have no row.
     """
     width = least.width
-    data = F.col("text").cast("binary") if least.unit is np.uint8 else F.pandas_udf(_hashes_of_words, "binary")("text")
-    rows = documents.select("doc_id", F.xxhash64("text").alias("print"), data.alias("data"))
+    rows = documents.select("doc_id", F.xxhash64("text").alias("print"), F.col("text").cast("binary").alias("data"))
 
     def cut(ids: list, prints: list, texts: list[bytes | None]) -> dict[str, list]:
         found = []
         for doc_id, mark, text in zip(ids, prints, texts, strict=True):
-            data = text or b""
+            data = _units(text, least)
             for key, start, size in runs_of(data, least):
                 digest = blake2b(data[start * width : (start + size - 1 + least.size) * width], digest_size=16).digest()
                 found.append((doc_id, mark, key, digest, start, size))
@@ -242,24 +280,20 @@ def repeated_spans(documents: DataFrame, keep_first: bool, least: Least = LONG_B
         return {name: [row[i] for row in found] for i, name in enumerate(names)}
 
     schema = "doc_id long, print long, key long, digest binary, start int, size int"
-    every = stage(map_columns(rows, rows.columns, cut, schema), "runs")
-    shared = every.groupBy("key").count().filter("count > 1").select("key")
-    runs = stage(every.join(shared, "key"), "shared-runs")
-
-    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "print", "start")
-    kinds = stage(
-        runs.groupBy("key", "digest").agg(F.min(place).alias("first"), F.count("*").alias("n"), F.first("size").alias("size")),
-        "kinds",
-    )
-    mixed = kinds.groupBy("key").count().filter("count > 1").withColumnRenamed("count", "kinds")
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "print", "start").alias("place")
+    runs = _with_shared_keys(stage(map_columns(rows, rows.columns, cut, schema).select("*", place), "runs"))
+    kinds, mixed = _kinds_of(runs)
     wanted = (
         kinds.join(mixed, "key")
         .groupBy("first.doc_id", "first.print")
         .agg(F.collect_list(F.struct("key", "digest", "kinds", "size", "first")).alias("wanted"))
     )
     texts = rows.alias("rows").join(wanted.alias("wanted"), _same_text("rows", "wanted")).select("data", "wanted.wanted")
+    # Only here, where no other Python runs in the same tasks, are the units made by a function of their own.
+    units = F.pandas_udf(lambda texts: texts.map(lambda text: _units(text, least)), "binary")
+    data = F.col("data") if least.unit is np.uint8 else units("data")
     segments = stage(
-        texts.select("data", F.explode("wanted").alias("one"))
+        texts.select(data.alias("data"), F.explode("wanted").alias("one"))
         .select(
             "one.*",
             F.substring(
@@ -269,22 +303,10 @@ def repeated_spans(documents: DataFrame, keep_first: bool, least: Least = LONG_B
         .dropDuplicates(["key", "digest"]),
         "segments",
     )
-    matches = _compare_kinds(segments.filter(F.col("kinds") <= KINDS_PER_TASK), least).unionByName(
-        _count_strings(segments.filter(F.col("kinds") > KINDS_PER_TASK), least)
-    )
-    verdicts = kinds.join(stage(matches, "matches"), ["key", "digest"], "left")
-
-    whole = F.array(F.lit(0), F.col("size"))
-    none = F.array().cast("array<int>")
-    earlier, later = F.coalesce("earlier", none), F.coalesce("later", none)
-    if keep_first:
-        hits = F.when(place == F.col("first"), earlier).otherwise(whole)
-    else:
-        hits = F.when(F.col("n") > 1, whole).otherwise(F.concat(earlier, later))
-    found = runs.join(verdicts.select("key", "digest", "first", "n", "earlier", "later"), ["key", "digest"])
+    found = _hits(runs, kinds, stage(_match_kinds(segments, least), "matches"))
     # The end of a span of starts is the end of the string at its last start.
     spans = F.transform(
-        hits, lambda at, i: F.col("start") + at + F.when(i % 2 == 1, F.lit(least.size - 1)).otherwise(F.lit(0))
+        "earlier" if keep_first else "other", lambda at, i: at + F.when(i % 2 == 1, F.lit(least.size - 1)).otherwise(F.lit(0))
     )
     return found.select("doc_id", "print", spans.alias("spans")).filter(F.size("spans") > 0).groupBy("doc_id", "print").agg(
         F.collect_list("spans").alias("spans")
@@ -309,8 +331,9 @@ def without(data: bytes, spans: list[tuple[int, int]]) -> bytes:
 
 
 def _with_spans(documents: DataFrame, keep_first: bool, *leasts: Least) -> DataFrame:
-    """rows, the documents, with the spans of each kind of passage in found0, found1 and so on."""
-    joined = documents.withColumn("print", F.xxhash64("text")).alias("rows")
+    """rows, the documents' texts and other columns, with the spans of each kind of passage in found0 and so on."""
+    others = F.struct(*[F.col(f"`{c}`") for c in documents.columns if c != "text"]).alias("others")
+    joined = documents.select("doc_id", "text", F.xxhash64("text").alias("print"), others).alias("rows")
     for i, least in enumerate(leasts):
         found = repeated_spans(documents, keep_first, least).alias(f"found{i}")
         joined = joined.join(found, _same_text("rows", f"found{i}"), "left")
@@ -356,7 +379,7 @@ def remove_later_copies(documents: DataFrame, *leasts: Least) -> DataFrame:
     cleaned = F.when(F.coalesce(*spans).isNull(), F.col("rows.text")).otherwise(
         F.pandas_udf(clean, "string")(F.col("rows.text"), *spans)
     )
-    return joined.select(*(cleaned.alias(c) if c == "text" else F.col(f"rows.`{c}`") for c in documents.columns))
+    return joined.select(*(cleaned.alias(c) if c == "text" else F.col("rows.others")[c].alias(c) for c in documents.columns))
 
 
 def _cleaned(text: str | None, leasts: tuple[Least, ...], spans: list) -> str | None:

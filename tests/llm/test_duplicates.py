@@ -145,6 +145,23 @@ def test_repeated_passages(spark, monkeypatch, kinds_per_task):
     assert Counter(map(tuple, repeated_text.measure_repeats(documents(spark, rows)).collect())) == want
 
 
+def test_a_passage_that_thousands_of_texts_share(spark):
+    passage, size = prose(50, 110).encode()[:470].decode("utf-8", "ignore"), repeated_text.MIN_REPEAT_BYTES
+    count = repeated_text.KINDS_PER_TASK + 300
+    rows = [(i, f"{prose(1000 + i, 5)} {passage} {prose(9000 + i, 5)}") for i in range(count)]
+    data = [text.encode() for _, text in rows]
+    counts = Counter(hash(d[i : i + size]) for d in data for i in range(len(d) - size + 1))
+    want = {}
+    for (doc_id, _), d in zip(rows, data, strict=True):
+        gone = np.zeros(len(d), dtype=bool)
+        for i in range(len(d) - size + 1):
+            if counts[hash(d[i : i + size])] > 1:
+                gone[i : i + size] = True
+        want[doc_id] = (int(gone.sum()), sha256(np.frombuffer(d, dtype=np.uint8)[~gone].tobytes()).hexdigest())
+    found = repeated_text.measure_repeats(documents(spark, rows)).collect()
+    assert {r.doc_id: (r.n_removed, r.kept_sha256) for r in found} == want
+
+
 def test_first_copies_stay(spark):
     rows = [row for row in repeated_rows() if row[0] is not None]
     table = documents(spark, rows)
