@@ -7,7 +7,7 @@ memory and changes no result.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Hashable
 from typing import Any
 
 # Words kept by one table, 200 to 400 bytes each.
@@ -27,3 +27,21 @@ class WordTable(dict):
             self.clear()
         found = self[word] = self._compute(word)
         return found
+
+
+_kept: dict[Hashable, Any] = {}
+_step: list[str] = []
+
+
+def keep(name: Hashable, make: Callable[[], Any]) -> Any:
+    """An object that this worker makes once and keeps until another step begins."""
+    if name not in _kept:
+        _kept[name] = make()
+    return _kept[name]
+
+
+def begin_step(name: str) -> None:
+    """Free what the worker kept for another step; workers outlive the jobs they serve."""
+    if _step != [name]:
+        _kept.clear()
+        _step[:] = [name]

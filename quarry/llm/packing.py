@@ -15,7 +15,6 @@ import os
 import zlib
 from array import array
 from bisect import bisect_left, insort
-from functools import cache
 
 import numpy as np
 import regex
@@ -23,15 +22,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from quarry.llm.memo import WordTable
+from quarry.llm.memo import WordTable, keep
 from quarry.llm.staging import documents_of, map_columns, stage
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 # Pieces of one length are ranked in this many groups, so no task ranks them all.
 RANK_GROUPS = 256
-FIT_SWEEPS = 2
+# The fit has converged when a sweep lowers the squared error by less than this share.
+FIT_GAIN = 0.02
+# Lengths with more than this share of the pieces also combine where they leave room, in patterns of so many.
+FREQUENT_SHARE = 0.04
+FREQUENT_DOCUMENTS = 6
 TOKENIZER_FILE = "word_bpe_49k.json"
+# Words in each table of the tokenizer, about 80 MB.
+KEPT = 300_000
 
 
 # From this character on, letters and their small forms depend on the version of Unicode,
@@ -60,8 +65,8 @@ class TextTokenizer:
         self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._hidden = _printable_bytes()
         self._parts = regex.compile(PARTS)
-        self._merged = WordTable(self._merge)
-        self._words = WordTable(self._join)
+        self._merged = WordTable(self._merge, KEPT)
+        self._words = WordTable(self._join, KEPT)
 
     def _merge(self, part: str) -> bytes:
         if not (part.isascii() and part.isalpha()):
@@ -85,10 +90,9 @@ class TextTokenizer:
         return b"".join(map(self._words.__getitem__, text.replace("\n", " ").split(" ")))
 
 
-@cache
 def text_tokenizer(path: str) -> TextTokenizer:
-    """The tokenizer of a file, loaded once by each Python worker."""
-    return TextTokenizer(path)
+    """The tokenizer of a file, loaded once by each Python worker while it cuts documents."""
+    return keep(("text tokenizer", path), lambda: TextTokenizer(path))
 
 
 def token_pieces(documents: DataFrame, tokenizer_path: str, longest: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -113,12 +117,8 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, longest: int = SEQUE
     return map_columns(documents, ["doc_id", "text"], cut, schema)
 
 
-def fit_patterns(histogram: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
-    """Patterns of lengths that fill a sequence exactly, with whole repeat counts.
-
-    histogram[n] counts the pieces of length n. Each sweep of the least-squares
-    fit sets one pattern's count after another to its best value, not below 0.
-    """
+def exact_patterns(histogram: np.ndarray) -> list[tuple[int, ...]]:
+    """Two or three of the lengths that occur, wherever they fill a sequence exactly."""
     full = len(histogram) - 1
     lengths = np.flatnonzero(histogram[:full])
     present = set(lengths.tolist())
@@ -127,21 +127,56 @@ def fit_patterns(histogram: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
         for b in lengths[(lengths >= a) & (2 * lengths <= full - a)].tolist():
             if full - a - b in present:
                 patterns.append((a, b, full - a - b))
+    return patterns
+
+
+def close_patterns(histogram: np.ndarray) -> list[list[tuple[int, ...]]]:
+    """Patterns of the most frequent lengths that leave too little room for another, by room left.
+
+    Where few lengths dominate, often none of them add up to a full sequence.
+    """
+    full = len(histogram) - 1
+    lengths = np.flatnonzero(histogram[:full] > FREQUENT_SHARE * histogram.sum()).tolist()
+    by_total: dict[int, list[tuple[int, ...]]] = {}
+
+    def extend(pattern: tuple[int, ...], total: int, first: int) -> None:
+        if pattern and total + lengths[0] > full:
+            by_total.setdefault(total, []).append(pattern)
+        elif len(pattern) < FREQUENT_DOCUMENTS:
+            for i in range(first, len(lengths)):
+                if total + lengths[i] <= full:
+                    extend((*pattern, lengths[i]), total + lengths[i], i)
+
+    if lengths:
+        extend((), 0, 0)
+    return [by_total[total] for total in sorted(by_total, reverse=True)]
+
+
+def fit_patterns(histogram: np.ndarray, patterns: list[tuple[int, ...]]) -> list[tuple[tuple[int, ...], int]]:
+    """Whole repeat counts for the patterns that come closest to the histogram, and never exceed it.
+
+    histogram[n] counts the pieces of length n. Each sweep of the least-squares
+    fit sets one pattern's count after another to its best value, not below 0,
+    until a sweep gains next to nothing.
+    """
     rest = histogram.astype(float).tolist()
     counts = [0.0] * len(patterns)
-    for _ in range(FIT_SWEEPS):
+    squares = [sum(map(pattern.count, pattern)) for pattern in patterns]
+    error, before = float(np.square(rest).sum()), float("inf")
+    while patterns and error < (1 - FIT_GAIN) * before:
+        before = error
         for i, pattern in enumerate(patterns):
             old = counts[i]
-            squares = len(pattern) if len(set(pattern)) == len(pattern) else sum(map(pattern.count, pattern))
-            new = max(0.0, old + sum([rest[n] for n in pattern]) / squares)
+            new = max(0.0, old + sum([rest[n] for n in pattern]) / squares[i])
             if new != old:
                 counts[i] = new
                 for n in pattern:
                     rest[n] -= new - old
+        error = float(np.square(rest).sum())
     left = histogram.astype(int).tolist()
     chosen = []
-    for i in sorted((i for i in range(len(patterns)) if counts[i] >= 1), key=lambda i: -counts[i]):
-        repeats = min(int(counts[i]), *(left[n] // patterns[i].count(n) for n in patterns[i]))
+    for i in sorted((i for i in range(len(patterns)) if counts[i] > 0.5), key=lambda i: -counts[i]):
+        repeats = min(round(counts[i]), *(left[n] // patterns[i].count(n) for n in patterns[i]))
         if repeats > 0:
             chosen.append((patterns[i], repeats))
             for n in patterns[i]:
@@ -166,14 +201,20 @@ def plan_packing(histogram: np.ndarray) -> np.ndarray:
         used[length] += count
         left[length] -= count
 
-    for pattern, repeats in [((full,), left[full]), *fit_patterns(histogram)]:
-        if repeats:
+    def repeat(chosen: list[tuple[tuple[int, ...], int]]) -> None:
+        nonlocal sequences
+        for pattern, repeats in chosen:
             offset = 0
             for length in pattern:
                 place(length, repeats, sequences, offset)
                 offset += length
             sequences += repeats
 
+    repeat([((full,), left[full])] if left[full] else [])
+    repeat(fit_patterns(np.array(left), exact_patterns(np.array(left))))
+    for patterns in close_patterns(np.array(left)):
+        repeat(fit_patterns(np.array(left), patterns))
+
     gaps: dict[int, list[tuple[int, int]]] = {}  # free tokens: runs of sequences (first, count)
     sizes: list[int] = []  # the free sizes there are, in order
 

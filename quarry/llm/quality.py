@@ -20,6 +20,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.memo import begin_step
 from quarry.llm.staging import documents_of, map_columns
 from quarry.llm.words import SEPARATORS, run_hashes, word_hashes
 
@@ -204,8 +205,12 @@ def measure_quality(documents: DataFrame) -> DataFrame:
 def keep_good(documents: DataFrame) -> DataFrame:
     """The rows of documents that no rule rejects, with all their columns."""
     rules = order_rules(documents, BASE_RULES + FURTHER_RULES)
-    verdict = F.pandas_udf(lambda texts: texts.map(lambda t: not rejected(Measures(t), rules)), "boolean")
-    return documents.filter(verdict("text"))
+
+    def is_good(texts):
+        begin_step("keep_good")
+        return texts.map(lambda text: not rejected(Measures(text), rules))
+
+    return documents.filter(F.pandas_udf(is_good, "boolean")("text"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

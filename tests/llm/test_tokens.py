@@ -120,7 +120,22 @@ def test_patterns_fill_sequences_exactly():
     draw = np.random.default_rng(4)
     histogram = np.bincount(draw.integers(1, 65, 20_000), minlength=65)
     used = np.zeros(65, dtype=int)
-    for pattern, repeats in packing.fit_patterns(histogram):
+    for pattern, repeats in packing.fit_patterns(histogram, packing.exact_patterns(histogram)):
         assert sum(pattern) == 64 and repeats > 0
         np.add.at(used, list(pattern), repeats)
     assert (used <= histogram).all() and used.sum() > 0.3 * histogram.sum()
+
+
+@pytest.mark.parametrize("lengths, fullest", [([400, 600, 1000], 2000), ([300, 700, 1040], 2048), ([1024, 1025], 2048), ([690], 1380)])
+def test_few_lengths_pack_tightly(lengths, fullest):
+    """No sequence can hold more than the fullest combination of the lengths, whose counts are equal."""
+    histogram = np.bincount(lengths * 3000, minlength=packing.SEQUENCE_TOKENS + 1)
+    runs = packing.plan_packing(histogram)
+    used = set()
+    for length in lengths:
+        own = runs[runs[:, 0] == length]
+        ends = np.append(own[1:, 1], histogram[length])
+        for (_, rank, sequence, _), end in zip(own.tolist(), ends.tolist(), strict=True):
+            used.update(range(sequence, sequence + end - rank))
+    least = 4500 if lengths == [1024, 1025] else sum(lengths) * 3000 / fullest
+    assert least <= len(used) <= 1.01 * least
