@@ -10,11 +10,12 @@ from __future__ import annotations
 import bisect
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import md5_below, seeded_md5, seeded_order_key
 from quarry.operators.ranking import with_global_rank
+from quarry.session import new_path
 
 # Hex digits of the hash prefix used to histogram rows when locating an exact cut.
 CUT_BUCKET_DIGITS = 4
@@ -44,18 +45,29 @@ def sample_rows(df: DataFrame, n: int, seed: int, identity: list[str]) -> DataFr
 def sample_any_rows(df: DataFrame, n: int, seed: int) -> DataFrame:
     """Like `sample_rows` for a table without a unique key.
 
-    A row is identified by its values and, if it is repeated, by the number of
-    the copy, so every copy is drawn independently and the draw is the same
-    however and wherever the table is stored.
+    Every row counts as a hash of its values and, if it is repeated, the number of
+    the copy, so copies are drawn independently and the draw is the same however and
+    wherever the table is stored. Only hashes and their counts are shuffled; the
+    drawn rows are fetched by a second scan. Rows that share a hash by chance are
+    told apart by their values.
     """
     cols = [F.col(f"`{c}`") for c in df.columns]
-    copies = df.groupBy(*cols).agg(F.count("*").alias("_copies"))
+    marked = df.withColumn("_mark", F.xxhash64(*cols))
+    copies = marked.groupBy("_mark").agg(F.count("*").alias("_copies"))
     # Copies are numbered in blocks, so that no array grows with the number of copies.
     blocks = copies.withColumn("_block", F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / COPY_BLOCK))))
     last = F.least(F.col("_copies") - F.col("_block") * COPY_BLOCK, F.lit(COPY_BLOCK)) - 1
     first = F.col("_block") * COPY_BLOCK
-    numbered = blocks.withColumn("_copy", F.explode(F.sequence(first, first + last)))
-    return sample_rows(numbered, n, seed, [*df.columns, "_copy"]).select(*cols)
+    numbered = blocks.select("_mark", F.explode(F.sequence(first, first + last)).alias("_copy"))
+    path = new_path(df.sparkSession, "drawn")
+    sample_rows(numbered, n, seed, ["_mark", "_copy"]).write.parquet(path)
+    drawn = df.sparkSession.read.parquet(path)
+
+    fetched = marked.join(drawn.select("_mark").distinct(), "_mark", "left_semi").groupBy("_mark", *cols).agg(F.count("*").alias("_copies"))
+    before = Window.partitionBy("_mark").orderBy(*cols).rowsBetween(Window.unboundedPreceding, -1)
+    placed = fetched.withColumn("_before", F.coalesce(F.sum("_copies").over(before), F.lit(0)))
+    is_drawn = (F.col("_copy") >= F.col("_before")) & (F.col("_copy") < F.col("_before") + F.col("_copies"))
+    return placed.join(drawn, "_mark").filter(is_drawn).select(*cols)
 
 
 def keyed_split(df: DataFrame, key: str, seed: int = 42, train_fraction: float = 0.7) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.numbers import exact_sum
 from quarry.operators.feed_files import sale_date
+from quarry.session import new_path
 
 # Texts of a promotion field that mean no promotion, in lower case and without outer spaces.
 NO_PROMOTION = ["", "none"]
@@ -52,6 +53,9 @@ def promotion_uplift(valid: DataFrame) -> DataFrame:
     counted = valid.groupBy("product_id", promotion(first).alias(first), promotion(second).alias(second)).agg(
         F.count("*").alias("lines"), exact_sum(F.col("sales")).alias("units")
     )
+    path = new_path(valid.sparkSession, "promoted_units")  # read twice below, computed once
+    counted.write.parquet(path)
+    counted = valid.sparkSession.read.parquet(path)
     base = counted.filter(F.col(first).isNull() & F.col(second).isNull()).select("product_id", (F.col("units") / F.col("lines")).alias("base"))
     fields = F.array(*[F.struct(F.lit(f).alias("promo_field"), F.col(f).alias("promotion")) for f in PROMOTION_FIELDS])
     promoted = counted.select("product_id", "lines", "units", F.inline(fields)).filter("promotion is not null")
