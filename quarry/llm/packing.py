@@ -29,8 +29,8 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 # Pieces of one length are ranked in this many groups, so no task ranks them all.
 RANK_GROUPS = 256
-# The fit has converged when a sweep lowers the squared error by less than this share.
-FIT_GAIN = 0.02
+# The fit has converged when a sweep lowers the squared error by less than this share of the error at first.
+FIT_GAIN = 0.002
 # Lengths with more than this share of the pieces also combine where they leave room, in patterns of so many.
 FREQUENT_SHARE = 0.04
 FREQUENT_DOCUMENTS = 6
@@ -162,8 +162,9 @@ def fit_patterns(histogram: np.ndarray, patterns: list[tuple[int, ...]]) -> list
     rest = histogram.astype(float).tolist()
     counts = [0.0] * len(patterns)
     squares = [sum(map(pattern.count, pattern)) for pattern in patterns]
-    error, before = float(np.square(rest).sum()), float("inf")
-    while patterns and error < (1 - FIT_GAIN) * before:
+    error = float(np.square(rest).sum())
+    least_gain, before = FIT_GAIN * error, float("inf")
+    while patterns and before - error > least_gain:
         before = error
         for i, pattern in enumerate(patterns):
             old = counts[i]
