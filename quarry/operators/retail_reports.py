@@ -14,11 +14,17 @@ before the shuffle, so it never concentrates raw rows in one task.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import exact, exact_sum, exact_total
 from quarry.operators.ranking import with_global_rank
+from quarry.session import new_path
+from quarry.sources.tables import write_parquet
 
 # Report names, in the order they are presented.
 REPORTS = [
@@ -123,11 +129,17 @@ def measure(name: str) -> Column:
 
 
 def partition_profile_from_measures(measures: DataFrame, n_partitions: int) -> DataFrame:
-    """Per-partition row counts from `report_measures(..., with_partitions=True)`, zero-filled."""
+    """Per-partition row counts from `report_measures(..., with_partitions=True)`, zero-filled.
+
+    `n_partitions` is the planned number. The scan may have had more partitions;
+    those with rows are all reported.
+    """
     spark = measures.sparkSession
     counts = measures.filter(F.col("dimension") == PARTITION_DIMENSION).select(
         F.col("group_key").cast("int").alias("partition_id"), "row_count"
     )
+    last = counts.agg(F.max("partition_id")).first()[0]
+    n_partitions = max(n_partitions, 0 if last is None else last + 1)
     partitions = spark.range(n_partitions).select(F.col("id").cast("int").alias("partition_id"))
     return partitions.join(counts, "partition_id", "left").select(
         "partition_id",
@@ -230,18 +242,19 @@ def approx_distinct_stores_by_product(valid: DataFrame, precision: int = 14) ->
 def partition_profile(df: DataFrame) -> DataFrame:
     """Rows in each partition of `df`, empty partitions included.
 
-    Counting is one pass grouped by partition id; the partition list comes
-    from the plan, so partitions without rows are reported with zero.
+    Every task reports its own partition, so one scan gives both the partitions
+    and their counts. How a table is split can change from scan to scan; the
+    counts are therefore stored, and the number of partitions comes from them.
     """
-    spark = df.sparkSession
-    n = df.rdd.getNumPartitions()
-    counts = df.groupBy(F.spark_partition_id().alias("partition_id")).agg(F.count("*").alias("row_count"))
-    partitions = spark.range(n).select(F.col("id").cast("int").alias("partition_id"))
-    return (
-        partitions.join(counts, "partition_id", "left")
-        .select(
-            "partition_id",
-            F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"),
-            F.lit(n).cast("int").alias("partition_count"),
+
+    def count_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = sum(batch.num_rows for batch in batches)
+        yield pa.RecordBatch.from_pydict(
+            {"partition_id": pa.array([TaskContext.get().partitionId()], pa.int32()), "row_count": pa.array([rows], pa.int64())}
         )
-    )
+
+    path = new_path(df.sparkSession, "partition_counts")
+    counts = df.select(F.lit(True).alias("row")).mapInArrow(count_rows, "partition_id int, row_count long")
+    write_parquet(counts, path)
+    stored = df.sparkSession.read.schema(counts.schema).parquet(path)
+    return stored.withColumn("partition_count", F.lit(stored.count()).cast("int"))

@@ -9,8 +9,9 @@ with file size.
 Reading: a line feed is the only line separator (a carriage return stays
 part of its line). Large files are split across tasks; a line's number is its
 position within its split plus the number of lines in the earlier splits of
-the same file, taken from a small per-split table. The text reader takes a
-byte-order mark off the start of a file; a file whose lines are shorter than
+the same file, taken from a small per-split table. How files are split can
+change from one scan to the next, so the text is scanned once and stored with
+each line's split; numbers come from that. The text reader takes a byte-order mark off the start of a file; a file whose lines are shorter than
 the file itself gets it back.
 """
 
@@ -22,8 +23,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Largest per-split table that is broadcast when numbering lines.
-MAX_BROADCAST_SPLITS = 200_000
+from quarry.session import new_path
+from quarry.sources.tables import write_parquet
 
 BYTE_ORDER_MARK = "\ufeff"
 
@@ -83,6 +84,12 @@ def _relative_path(file_path, root: str):
     return F.substring(decoded, F.instr(decoded, F.lit(marker)) + F.lit(len(marker)), 1 << 30)
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    path = new_path(df.sparkSession, name)
+    write_parquet(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def read_feed_folder(spark: SparkSession, root: str) -> DataFrame:
     """One row per text line of every file below `root`.
 
@@ -96,16 +103,18 @@ def read_feed_folder(spark: SparkSession, root: str) -> DataFrame:
         .text(root)
         .select(
             F.col("value").alias("line"),
+            F.octet_length("value").alias("line_bytes"),
             F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.col("_metadata.file_size").alias("file_size"),
             F.monotonically_increasing_id().alias("row_id"),
         )
     )
-    splits = raw.groupBy("file_path", "block_start").agg(
+    lines = _stored(raw, "feed_text_lines")
+    splits = lines.groupBy("file_path", "block_start").agg(
         F.count("*").alias("split_lines"),
         F.min("row_id").alias("first_row_id"),
-        F.sum(F.octet_length("line") + 1).alias("split_bytes"),
+        F.sum(F.col("line_bytes") + 1).alias("split_bytes"),
         F.first("file_size").alias("file_size"),
     )
     earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
@@ -116,10 +125,11 @@ def read_feed_folder(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(F.sum("split_lines").over(earlier), F.lit(0)).alias("lines_before"),
         (F.sum("split_bytes").over(Window.partitionBy("file_path")) < F.col("file_size")).alias("lost_mark"),
     )
-    if offsets.count() <= MAX_BROADCAST_SPLITS:
-        offsets = F.broadcast(offsets)
+    # Stored too, so that Spark knows its size and broadcasts it only if it is small.
+    offsets = _stored(offsets, "feed_text_splits")
     line_no = F.col("lines_before") + F.col("row_id") - F.col("first_row_id") + F.lit(1)
-    numbered = raw.drop("file_size").join(offsets, ["file_path", "block_start"]).withColumn("line_no", line_no)
+    placed = lines.select("line", "file_path", "block_start", "row_id").join(offsets, ["file_path", "block_start"])
+    numbered = placed.withColumn("line_no", line_no)
     marked = (F.col("line_no") == 1) & F.col("lost_mark")
     return numbered.select(
         _relative_path(F.col("file_path"), root).alias("feed_file"),

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from quarry.operators import cleaning
 from quarry.operators.ranking import with_global_rank
-from quarry.operators.retail_reports import partition_profile, value_counts
+from quarry.operators.retail_reports import (
+    PARTITION_DIMENSION,
+    partition_profile,
+    partition_profile_from_measures,
+    value_counts,
+)
 from quarry.operators.sampling import exact_split, keyed_split, sample_any_rows, sample_rows
 from quarry.plans import airfoil, diabetes, mileage
 from tests.helpers import assert_same_rows
@@ -48,6 +53,13 @@ def test_partition_profile_includes_empty_partitions(spark):
     assert all(r.partition_count == 5 for r in profile)
 
 
+def test_partition_profile_when_the_scan_had_more_partitions_than_planned(spark):
+    counted = [(PARTITION_DIMENSION, "0", 4), (PARTITION_DIMENSION, "3", 2), ("sales_by_store", "S1", 6)]
+    measures = spark.createDataFrame(counted, "dimension string, group_key string, row_count long")
+    found = sorted(map(tuple, partition_profile_from_measures(measures, 2).collect()))
+    assert found == [(0, 4, 4), (1, 0, 4), (2, 0, 4), (3, 2, 4)]
+
+
 def test_exact_split_is_exact_and_partition_free(spark):
     rows = [(i % 40, float(i % 7), None if i % 11 == 0 else f"t{i % 3}") for i in range(500)]
     rows += [(5, 1.0, "dup")] * 60  # a heavily repeated row

@@ -142,6 +142,9 @@ def test_feed_folder_read_in_splits(spark):
         split = read_feed_folder(spark, root)
         assert split.rdd.getNumPartitions() > 3
         assert sorted(map(tuple, split.collect())) == sorted(rows)
+        # Lines keep their numbers when files would now be split in another way.
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+        assert sorted(map(tuple, split.select("*").collect())) == sorted(rows)
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
