@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import time
 import unicodedata
+from collections import Counter
 from collections.abc import Callable, Iterable
 from functools import cache, cached_property
 
@@ -35,8 +36,8 @@ MAX_STUTTER_SHARE = 0.3
 MAX_CAPITAL_SHARE = 0.4
 MIN_WORD_LETTERS, MAX_WORD_LETTERS = 2.5, 15.0
 MIN_LETTER_SHARE = 0.6
-# Documents from which the order of the rules is estimated.
-SAMPLE_DOCUMENTS = 2000
+# The order of the rules is estimated from so many partitions, and so many rows of each.
+SAMPLE_PARTS, SAMPLE_ROWS = 8, 250
 
 _KINDS = np.zeros(256, dtype=np.uint8)  # 1: starts a character of a word, 2: that character is a symbol
 _KINDS[[b for b in range(256) if b & 0xC0 != 0x80 and b not in SEPARATORS]] = 1
@@ -156,8 +157,13 @@ def rejected(measures: Measures, rules: Iterable[Rule]) -> bool:
     return any(rule(measures) for rule in rules)
 
 
-def order_rules(documents: DataFrame, rules: Iterable[Rule], sample: int = SAMPLE_DOCUMENTS) -> list[Rule]:
-    """The rules by rejections per second on a sample of documents, highest first."""
+def order_rules(documents: DataFrame, rules: Iterable[Rule]) -> list[Rule]:
+    """The rules by rejections per second on a sample of documents, highest first.
+
+    The sample is the first SAMPLE_ROWS rows of SAMPLE_PARTS partitions that lie
+    evenly over the table; no other partition is read. It decides how fast the
+    rules run, not what they find.
+    """
     rules = list(rules)
 
     def trial(texts: list[str | None]) -> dict[str, list]:
@@ -170,12 +176,16 @@ def order_rules(documents: DataFrame, rules: Iterable[Rule], sample: int = SAMPL
                 seconds[i] += time.perf_counter() - began
         return {"rule": list(range(len(rules))), "hits": hits, "seconds": seconds}
 
-    drawn = documents.select("text").sample(fraction=0.02, seed=7).limit(sample)
-    found = map_columns(drawn, ["text"], trial, "rule int, hits long, seconds double")
-    gain = {
-        row.rule: row.hits / max(row.seconds, 1e-9)
-        for row in found.groupBy("rule").agg(F.sum("hits").alias("hits"), F.sum("seconds").alias("seconds")).collect()
-    }
+    place = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)  # of a row in its partition
+    first = documents.select("text", place.alias("place")).filter(F.col("place") < SAMPLE_ROWS)
+    trials = map_columns(first, ["text"], trial, "rule int, hits long, seconds double").rdd
+    size = trials.getNumPartitions()
+    drawn = sorted({i * size // SAMPLE_PARTS for i in range(SAMPLE_PARTS)}) if size else []
+    hits, seconds = Counter(), Counter()
+    for row in documents.sparkSession.sparkContext.runJob(trials, list, drawn):
+        hits[row.rule] += row.hits
+        seconds[row.rule] += row.seconds
+    gain = {i: hits[i] / max(seconds[i], 1e-9) for i in seconds}
     return [rules[i] for i in sorted(range(len(rules)), key=lambda i: -gain.get(i, 0.0))]
 
 
