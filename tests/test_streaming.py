@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import retail_reports, sales_lines
-from quarry.streaming import feed_stream
+from quarry.streaming import feed_stream, versions
 
 HEADER = sales_lines.SALES_HEADER
 
@@ -56,7 +56,7 @@ def test_running_totals_match_batch(spark, folders):
     _land(spark, landing, 1)
     _land(spark, landing, 2)
     feed_stream.product_totals(spark, landing, out, checkpoint)
-    streamed = {r.product_id: (r.total_sales, r.total_revenue) for r in spark.read.parquet(out).collect()}
+    streamed = {r.product_id: (r.total_sales, r.total_revenue) for r in feed_stream.read_product_totals(spark, out).collect()}
     all_lines = spark.read.parquet(landing)
     batch = retail_reports.sales_by_product(sales_lines.valid_sales_rows(all_lines))
     assert streamed == {r.product_id: (r.total_sales, r.total_revenue) for r in batch.collect()}
@@ -103,3 +103,45 @@ def test_upsert_batch_replay_counts_once(spark, folders):
     assert sorted(map(tuple, feed_stream.read_daily_totals(spark, out).collect())) == expected
     feed_stream.merge_daily_totals(spark, first, out, 2)  # files merged before arrive again
     assert sorted(map(tuple, feed_stream.read_daily_totals(spark, out).collect())) == expected
+
+
+def test_versions_show_changed_rows_and_open_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "FOLDERS_READ", 3)
+    root, expected = str(tmp_path / "table"), {}
+    for version in range(9):
+        changes = {None: version, f"k{version % 4}": -version, f"new{version}": version}
+        expected |= changes
+        rows = spark.createDataFrame(list(changes.items()), "key string, value long").coalesce(1)
+        versions.write_version(rows, root, version, ["key"])
+        assert len(versions.current_folders(spark, root)) <= 3
+        found = versions.read_latest(spark, root, "key string, value long", ["key"])
+        assert sorted(map(tuple, found.collect()), key=str) == sorted(expected.items(), key=str)
+    before = versions.read_latest(spark, root, "key string, value long", ["key"], before=1)
+    assert sorted(map(tuple, before.collect()), key=str) == [("k0", 0), ("new0", 0), (None, 0)]
+
+
+def test_versions_without_an_end_do_not_count(spark, tmp_path):
+    root = str(tmp_path / "table")
+    schema = "key string, value long"
+    assert versions.read_latest(spark, root, schema, ["key"]).count() == 0
+    versions.write_version(spark.createDataFrame([("a", 1)], schema), root, 0, ["key"])
+    # A write that was stopped: rows are there, the mark of a complete write is not.
+    spark.createDataFrame([("a", 2, 1)], f"{schema}, version long").write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
+    ).parquet(f"{root}/{versions.folder_name(1, versions.CHANGES)}")
+    assert [tuple(r) for r in versions.read_latest(spark, root, schema, ["key"]).collect()] == [("a", 1)]
+    for _ in range(2):  # the batch is repeated, and once more after it was complete
+        versions.write_version(spark.createDataFrame([("a", 3)], schema), root, 1, ["key"])
+        assert [tuple(r) for r in versions.read_latest(spark, root, schema, ["key"]).collect()] == [("a", 3)]
+
+
+def test_upsert_opens_each_month_once(spark, folders):
+    _, out, _ = folders
+    for version in range(4):
+        text = f"P1,S1,2024-0{1 + version % 2}-10,1,1,1,1,,,"
+        rows = spark.createDataFrame([(f"f{version}", 1, None, text)], feed_stream.FEED_SCHEMA)
+        feed_stream.merge_daily_totals(spark, rows, out, version)
+    totals = feed_stream.read_daily_totals(spark, out)
+    assert {r.date: r.line_count for r in totals.collect()} == {"2024-01-10": 2, "2024-02-10": 2}
+    # Only the latest folder of each month is read.
+    assert {name.split("/")[-3][:12] for name in totals.inputFiles()} == {"000000000002", "000000000003"}
