@@ -8,7 +8,7 @@ taken in the same pass.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -92,3 +92,30 @@ def confusion_matrix(scored: DataFrame, label: str, prediction: str = "predictio
     classes = sorted({c for pair in found for c in pair})
     grid = [(a, p, found.get((a, p), 0)) for a in classes for p in classes]
     return spark.createDataFrame(grid, "actual int, predicted int, row_count long")
+
+
+def scores_by_cut_off(scored: DataFrame, label: str, least_recall: float, probability: str = "probability") -> DataFrame:
+    """Counts, precision and recall for every cut-off from 1 to 99 percent, and which one to use.
+
+    A row is predicted 1 when its probability exceeds the cut-off. The chosen cut-off
+    is the highest that still has the least recall. Rows are first counted by
+    the highest cut-off that they exceed, so at most 200 counts are left to add up.
+    """
+    exceeded = F.ceil(F.col(probability) * 100).cast("int") - 1
+    counted = scored.groupBy(exceeded.alias("exceeded"), (F.col(label) == 1).alias("is_case")).agg(F.count("*").alias("n"))
+    cut_offs = counted.select("*", F.explode(F.sequence(F.lit(1), F.lit(99))).alias("cut_off_percent"))
+    found, case = F.col("cut_off_percent") <= F.col("exceeded"), F.col("is_case")
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+    counts = cut_offs.groupBy("cut_off_percent").agg(
+        rows_where(case & found).alias("tp"), rows_where(~case & found).alias("fp"),
+        rows_where(case & ~found).alias("fn"), rows_where(~case & ~found).alias("tn"),
+    )
+    enough = F.when(F.col("recall") >= least_recall, F.col("cut_off_percent"))
+    chosen = F.max(enough).over(Window.partitionBy(F.lit(0)))
+    return classification_scores(counts).select(
+        "cut_off_percent", "tp", "fp", "fn", "tn", "precision", "recall",
+        F.coalesce(F.col("cut_off_percent") == chosen, F.lit(False)).alias("is_chosen"),
+    )

@@ -21,6 +21,8 @@ PATIENTS_TABLE = "patient_screenings"
 FEATURES = ["pregnancies", "glucose", "blood_pressure", "skin_thickness", "insulin", "bmi", "diabetes_pedigree", "age"]
 LABEL = "outcome"
 SPLIT_SEED = 40
+# Share of the cases that screening must find.
+LEAST_RECALL = 0.9
 
 OUTCOME_VALUE_COUNTS_SQL = """
 SELECT outcome, row_count,
@@ -144,3 +146,9 @@ def diabetes_classification_job(spark: SparkSession, data_dir: str) -> DataFrame
         F.lit(test_rows).cast("long").alias("test_rows"),
         "accuracy", "precision", "recall", "f1", "tp", "fp", "fn", "tn",
     )
+
+
+def screening_threshold_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cases found, missed and falsely raised at each cut-off, and the highest that finds enough of them."""
+    stored, model, _, _ = fit_outcome_model(spark, data_dir)
+    return metrics.scores_by_cut_off(_predictions(model, stored.filter("is_test")), LABEL, LEAST_RECALL)
