@@ -15,7 +15,7 @@ import importlib
 
 from quarry.session import build_session
 
-JOB_MODULES = ["retail", "airfoil", "mileage", "diabetes", "segmentation"]
+JOB_MODULES = ["retail", "merchandise", "airfoil", "mileage", "diabetes", "segmentation"]
 
 
 def resolve(name: str):
