@@ -15,6 +15,8 @@ from __future__ import annotations
 
 from array import array
 from collections import Counter, defaultdict
+from collections.abc import Iterator
+from itertools import islice
 from math import log2
 
 import numpy as np
@@ -28,14 +30,19 @@ CONTEXT_BYTES = 4
 # Labelled documents that each language's tree is grown from, drawn by a hash of the row.
 TRAINING_DOCUMENTS = 1000
 UNDETERMINED = "und"
-# Words of which the code lengths are kept.
-KEPT = 1_000_000
+# Memory of a worker's table of words: about a million words of four languages.
+WORD_TABLE_BYTES = 160_000_000
+# Memory of its table of contexts: about 600,000 contexts of four languages.
+GRAM_TABLE_BYTES = 200_000_000
+# Words of a text, and bytes of a word, that are worked out at a time.
+WORDS_AT_ONCE = 100_000
+GRAMS_AT_ONCE = 10_000
 
 
-def grams(word: str) -> list[bytes]:
+def grams(word: str) -> Iterator[bytes]:
     """Every byte of a word with the context before it, the context first."""
     data = b" " + word.lower().encode("utf-8") + b" "
-    return [data[max(0, i - CONTEXT_BYTES) : i + 1] for i in range(1, len(data))]
+    return (data[max(0, i - CONTEXT_BYTES) : i + 1] for i in range(1, len(data)))
 
 
 class LanguageModel:
@@ -54,12 +61,14 @@ class LanguageModel:
         self._start()
 
     def _start(self) -> None:
-        self._byte_bits = WordTable(lambda gram: [self._code_length(tree, gram) for tree in self._trees])
+        kept = GRAM_TABLE_BYTES // (200 + 32 * len(self.languages))
+        self._byte_bits = WordTable(lambda gram: [self._code_length(tree, gram) for tree in self._trees], kept)
         self._forget_words()
 
     def _forget_words(self) -> None:
         self._rows: dict[str, int] = {}
         self._bits = array("d")
+        self._bytes = 0
 
     @staticmethod
     def _tree(counts: dict[bytes, int]) -> dict[bytes, dict[int, int]]:
@@ -90,17 +99,25 @@ class LanguageModel:
 
     def _add(self, word: str) -> None:
         self._rows[word] = len(self._rows)
-        self._bits.extend(map(sum, zip(*map(self._byte_bits.__getitem__, grams(word)), strict=True)))
+        self._bytes += 120 + 2 * len(word) + 8 * len(self.languages)
+        total = [0.0] * len(self.languages)
+        found = grams(word)
+        while some := list(islice(found, GRAMS_AT_ONCE)):
+            total = list(map(sum, zip(total, *map(self._byte_bits.__getitem__, some), strict=True)))
+        self._bits.extend(total)
 
     def code_lengths(self, text: str) -> np.ndarray:
         """Bits for a whole text, one number per language."""
-        words = text.split()
-        if len(self._rows) > KEPT:
-            self._forget_words()
-        for word in set(words).difference(self._rows):
-            self._add(word)
-        rows = np.fromiter(map(self._rows.__getitem__, words), dtype=np.int64, count=len(words))
-        return np.frombuffer(self._bits).reshape(-1, len(self.languages))[rows].sum(axis=0)
+        total, every = np.zeros(len(self.languages)), text.split()
+        for start in range(0, len(every), WORDS_AT_ONCE):
+            words = every[start : start + WORDS_AT_ONCE]
+            if self._bytes > WORD_TABLE_BYTES:
+                self._forget_words()
+            for word in set(words).difference(self._rows):
+                self._add(word)
+            rows = np.fromiter(map(self._rows.__getitem__, words), dtype=np.int64, count=len(words))
+            total += np.frombuffer(self._bits).reshape(-1, len(self.languages))[rows].sum(axis=0)
+        return total
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language with the shortest code, and its share of the probability."""
@@ -130,7 +147,7 @@ def fit_languages(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> L
         return {"lang": [k[0] for k in found], "gram": [k[1] for k in found], "times": list(found.values())}
 
     counts: dict[str, dict[bytes, int]] = defaultdict(dict)
-    found = map_columns(drawn, ["text", "lang"], count, "lang string, gram binary, times long")
+    found = map_columns(drawn, ["text", "lang"], count, "lang string, gram binary, times long", text="text")
     for row in found.groupBy("lang", "gram").agg(F.sum("times").alias("times")).collect():
         counts[row.lang][bytes(row.gram)] = row.times
     return LanguageModel(counts)
@@ -157,7 +174,7 @@ def identify_languages(documents: DataFrame) -> DataFrame:
 
     rows = documents.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "text")
     schema = "doc_id long, held_out boolean, lang_pred string, score double"
-    return map_columns(rows, rows.columns, predict, schema)
+    return map_columns(rows, rows.columns, predict, schema, text="text")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

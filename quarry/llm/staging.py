@@ -41,18 +41,20 @@ def map_columns(
     columns: list[str],
     function: Callable[..., dict[str, list]],
     schema: str,
+    text: str | None = None,
 ) -> DataFrame:
     """Apply a function of column lists to every slice of rows.
 
     The function takes one Python list per named column and returns a dict of
     equally long lists, one per field of the schema; it may return more or
-    fewer rows than it was given.
+    fewer rows than it was given. With the name of a text column, a slice is also
+    bounded by the bytes of its texts (see `text_slices`).
     """
     arrow_schema = _arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         begin_step(function.__qualname__)
-        for batch in batches:
+        for batch in text_slices(batches, text) if text else batches:
             for start in range(0, batch.num_rows, SLICE_ROWS):
                 part = batch.slice(start, SLICE_ROWS)
                 found = function(*(part.column(i).to_pylist() for i in range(part.num_columns)))
