@@ -164,8 +164,8 @@ def resent_sales_correction_job(spark: SparkSession, data_dir: str) -> DataFrame
     The valid rows are stored once in two folders: ``is_repeat=false`` is the corrected
     sales table, ``is_repeat=true`` holds the repeats.
     """
-    lines = feed_lines(spark, data_dir)
-    marked = feed_files.mark_repeats(lines, valid_sales_rows(lines, keep=["feed_file", "line_no", "line"])).drop("line")
+    lines = feed_files.mark_repeats(feed_lines(spark, data_dir))
+    marked = valid_sales_rows(lines, keep=["feed_file", "line_no", "is_repeat"])
     path = new_path(spark, "corrected_sales")
     write_parquet(marked, path, partition_by=["is_repeat"])
     print(f"corrected sales rows: {path}/is_repeat=false")

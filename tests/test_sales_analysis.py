@@ -8,7 +8,7 @@ import os
 import numpy as np
 import pytest
 
-from quarry.operators import metrics
+from quarry.operators import feed_files, metrics
 from quarry.plans import diabetes, merchandise
 from tests.conftest import duck_for
 from tests.helpers import assert_same_rows
@@ -51,6 +51,20 @@ def test_repeats_are_later_equal_lines_and_resent_files(spark, tmp_path, capsys)
     assert sorted((r.feed_file, r.line_no) for r in corrected.collect()) == [("f1", 1), ("f1", 2), ("f1", 4), ("f3", 1), ("f3", 2)]
 
 
+def test_lines_with_many_repeats_are_shuffled_once(spark):
+    texts = [f"P{i % 2000},S,2024-03-01,1,1,1,1,,," for i in range(4000)]
+    rows = [("f", i, datetime.datetime(2024, 3, 4), text) for i, text in enumerate(texts)]
+    lines = spark.createDataFrame(rows, "feed_file string, line_no long, received_at timestamp, line string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")  # fewer bytes than the repeated texts have
+    try:
+        marked = feed_files.mark_repeats(lines)
+        assert marked._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+        assert sorted(r.line_no for r in marked.filter("is_repeat").collect()) == list(range(2000, 4000))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
 def test_alerts_after_steady_days_and_long_gaps(spark, tmp_path):
     def day(i):
         return datetime.date(2024, 1, 1) + datetime.timedelta(days=i)
