@@ -78,6 +78,7 @@ def read_latest(spark: SparkSession, root: str, schema: str, keys: list[str], be
     """The current table, or what it was before a version; no rows if nothing has been written."""
     folders = current_folders(spark, root, before)
     if not folders:
-        return spark.createDataFrame([], schema)
+        # The limit tells Spark that there are no rows, so that a join with them shuffles nothing.
+        return spark.createDataFrame([], schema).limit(0)
     rows = spark.read.schema(f"{schema}, version long").parquet(*folders)
     return (rows if len(folders) == 1 else _latest_rows(rows, keys)).drop("version")

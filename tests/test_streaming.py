@@ -145,3 +145,21 @@ def test_upsert_opens_each_month_once(spark, folders):
     assert {r.date: r.line_count for r in totals.collect()} == {"2024-01-10": 2, "2024-02-10": 2}
     # Only the latest folder of each month is read.
     assert {name.split("/")[-3][:12] for name in totals.inputFiles()} == {"000000000002", "000000000003"}
+
+
+def test_upsert_shuffles_lines_once(spark, folders, monkeypatch):
+    _, out, _ = folders
+    plans, write = [], feed_stream.write_parquet
+
+    def write_and_note(df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, *args, **kwargs)
+
+    monkeypatch.setattr(feed_stream, "write_parquet", write_and_note)
+    for version in range(2):
+        rows = [(f"f{version}", i, None, f"P{i % 2},S1,2024-01-10,1,1,1,1,,,") for i in range(3)]
+        feed_stream.merge_daily_totals(spark, spark.createDataFrame(rows, feed_stream.FEED_SCHEMA), out, version)
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [1, 1]
+    twice = spark.createDataFrame([("f2", 0, None, "P0,S1,2024-01-10,1,1,1,1,,,")] * 2, feed_stream.FEED_SCHEMA)
+    feed_stream.merge_daily_totals(spark, twice, out, 2)  # a file that arrives twice at once
+    assert {r.product_id: r.line_count for r in feed_stream.read_daily_totals(spark, out).collect()} == {"P0": 5, "P1": 2}
