@@ -8,6 +8,10 @@ streams are aligned one after another into a wrapper: a regular expression
 without alternatives, in which a text or a group may be repeated or optional.
 A text with one place in the wrapper belongs to the template and is removed; a
 text that stands now here, now there belongs to the articles and stays.
+
+Site builders put every part of a page into widgets, the article too. Where
+nearly all pages of a host have text in widgets only, the wrapper tells which of
+it is the article; elsewhere widgets are surroundings.
 """
 
 from __future__ import annotations
@@ -38,6 +42,8 @@ GROUPS_PER_HOST = 1000
 GROUP_TEXTS = 4
 # Stands for text that differs from page to page.
 SLOT = 0
+# Ends the host of pages that have text in widgets only; no host has a slash.
+WIDGETS = "/widgets"
 
 # Elements that do not end a block of text, those of formulas included.
 INLINE = set(
@@ -61,8 +67,10 @@ SURROUNDING_WORDS = set(
     "ad ads advert adverts advertisement advertising alert alerts banner banners breadcrumb breadcrumbs comment comments consent "
     "cookie cookies disqus footer login masthead menu nav navbar navigation newsletter notice notices pagination "
     "popup promo promoted promotion related replies reply respond search share sharing sidebar signup social sponsor "
-    "sponsored subscribe tags toolbar widget widgets".split()
+    "sponsored subscribe tags toolbar".split()
 )
+# Words that mark surroundings on most hosts, and any part of a page on those made with a site builder.
+WIDGET_WORDS = set("widget widgets".split())
 # Elements whose class tells about the page as a whole.
 WHOLE_PAGE = set("html body".split())
 # Classes such as with-sidebar tell what is beside an element, not what it is.
@@ -79,29 +87,33 @@ _RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?", re.IGNORECASE) for tag
 
 
 class Block(NamedTuple):
-    """A block of text and a number for the elements around it."""
+    """A block of text, a number for the elements around it, and whether it is in a widget."""
 
     place: int
     text: str
+    widget: bool = False
 
 
 class Element(NamedTuple):
-    """An open element: its place, and whether it is in surroundings or in the article."""
+    """An open element: its place, and whether it is in surroundings, in the article or in a widget."""
 
     place: int
     surrounds: bool
     article: bool
+    widget: bool = False
 
 
 def _part_of(tag: str, attributes: str) -> str:
-    """What an element says about its part in the page: surroundings, article, header or nothing.
+    """What an element says about its part in the page: surroundings, article, header, widget or nothing.
 
     Of several names in class, id and role, the first that says something counts.
+    After a widget's name, only one that tells of surroundings does.
     """
     if tag in SURROUNDING:
         return "surroundings"
     if tag in ARTICLE:
         return "article"
+    widget = False
     if tag not in WHOLE_PAGE:
         for value in _NAMING.finditer(attributes):
             for name in "".join(filter(None, value.groups())).lower().split():
@@ -110,10 +122,15 @@ def _part_of(tag: str, attributes: str) -> str:
                     continue
                 if not SURROUNDING_WORDS.isdisjoint(words):
                     return "surroundings"
+                widget = widget or not WIDGET_WORDS.isdisjoint(words)
+                if widget:
+                    continue
                 if not ARTICLE_WORDS.isdisjoint(words):
                     return "article"
                 if "header" in words:
                     return "header"
+    if widget:
+        return "surroundings" if tag == "header" else "widget"
     return "header" if tag == "header" else ""
 
 
@@ -178,10 +195,13 @@ def article_blocks(html: str | None) -> list[Block]:
     """The blocks of a page that may be article text, in order.
 
     These are the blocks in marked articles if there are any, else all outside
-    marked surroundings that are not mostly links.
+    marked surroundings that are not mostly links. Blocks in widgets are taken
+    in the same way if there are no others.
     """
     marked: list[Block] = []
     others: list[Block] = []
+    marked_widgets: list[Block] = []
+    other_widgets: list[Block] = []
     stack = [Element(0, False, False)]
     tags: list[str] = []  # of the elements on the stack but the first
     opened: Counter[str] = Counter()  # how often each is open
@@ -195,10 +215,11 @@ def article_blocks(html: str | None) -> list[Block]:
         text = " ".join(unescape("".join(parts)).split())
         around = stack[-1]
         if text and not around.surrounds:
+            block = Block(around.place, text, around.widget)
             if around.article:
-                marked.append(Block(around.place, text))
+                (marked_widgets if around.widget else marked).append(block)
             elif 2 * linked <= len(text):
-                others.append(Block(around.place, text))
+                (other_widgets if around.widget else others).append(block)
         parts, linked = [], 0
 
     for tag, closing, content in tokens_of(html or ""):
@@ -239,11 +260,11 @@ def article_blocks(html: str | None) -> list[Block]:
                 around, part = stack[-1], _part_of(tag, content)
                 surrounds = around.surrounds or part == "surroundings" or (part == "header" and not around.article)
                 place = crc32(f"{tag} {part}".encode(), around.place)
-                stack.append(Element(place, surrounds, around.article or part == "article"))
+                stack.append(Element(place, surrounds, around.article or part == "article", around.widget or part == "widget"))
                 tags.append(tag)
                 opened[tag] += 1
     end_block()
-    return marked or others
+    return marked or others or marked_widgets or other_widgets
 
 
 class Part(NamedTuple):
@@ -316,7 +337,7 @@ def learn_templates(blocks: DataFrame) -> DataFrame:
     Pages with the same blocks count once. Hosts without such texts are left out.
     """
     outline = F.transform("blocks", lambda b: F.struct(text_hash(b).alias("text"), F.char_length(b.text).alias("size")))
-    different = blocks.filter("host != '' and size(blocks) > 0").select("host", outline.alias("outline")).distinct()
+    different = blocks.filter("substring_index(host, '/', 1) != '' and size(blocks) > 0").select("host", outline.alias("outline")).distinct()
     outlines = stage(different, "page-outlines")
     # Stored first, so that Spark knows its size and can split a host with many pages.
     with_texts = outlines.join(stage(_recurring_texts(outlines), "recurring-texts"), "host")
@@ -354,19 +375,40 @@ def text_hash(block):
 
 
 def read_blocks(pages: DataFrame) -> DataFrame:
-    """page_id, url and the blocks of every page that may be article text."""
-    fields = [("page_id", pa.int64()), ("url", pa.string()), ("blocks", pa.list_(pa.struct([("place", pa.int64()), ("text", pa.string())])))]
+    """page_id, url and the blocks of every page that may be article text, and whether these are in widgets."""
+    fields = [
+        ("page_id", pa.int64()),
+        ("url", pa.string()),
+        ("blocks", pa.list_(pa.struct([("place", pa.int64()), ("text", pa.string())]))),
+        ("widgets", pa.bool_()),
+    ]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "html"):
-            blocks = [[block._asdict() for block in article_blocks(html)] for html in part["html"].to_pylist()]
-            columns = [part["page_id"].cast(pa.int64()), part["url"].cast(pa.string()), pa.array(blocks, fields[2][1])]
+            blocks = [article_blocks(html) for html in part["html"].to_pylist()]
+            columns = [
+                part["page_id"].cast(pa.int64()),
+                part["url"].cast(pa.string()),
+                pa.array([[{"place": block.place, "text": block.text} for block in page] for page in blocks], fields[2][1]),
+                pa.array([any(block.widget for block in page) for page in blocks], pa.bool_()),
+            ]
             yield pa.RecordBatch.from_arrays(columns, schema=pa.schema(fields))
 
-    schema = "page_id long, url string, blocks array<struct<place: long, text: string>>"
+    schema = "page_id long, url string, blocks array<struct<place: long, text: string>>, widgets boolean"
     return pages.select("page_id", "url", "html").mapInArrow(read, schema)
 
 
+def _widget_sites(blocks: DataFrame) -> DataFrame:
+    """host, with WIDGETS, of the hosts of which nearly all pages with text have it in widgets only."""
+    in_widgets = F.col("host").endswith(WIDGETS)
+    different = F.count_distinct(F.when(in_widgets, F.xxhash64("blocks")))
+    hosts = blocks.filter("size(blocks) > 0").groupBy(F.substring_index("host", "/", 1).alias("name")).agg(
+        F.avg(in_widgets.cast("int")).alias("share"), different.alias("different")
+    )
+    found = hosts.filter((F.col("name") != "") & (F.col("share") >= TEMPLATE_SHARE) & (F.col("different") >= TEMPLATE_PAGES))
+    return found.select(F.concat("name", F.lit(WIDGETS)).alias("host"), F.lit(True).alias("of_widgets"))
+
+
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """page_id, url, text (one line per block) and n_chars (code points) of every page.
 
@@ -375,10 +417,13 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     themselves. Repeated pages are extracted one by one.
     """
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
-    blocks = stage(read_blocks(pages).withColumn("host", host), "page-blocks")
-    templates = stage(learn_templates(blocks), "page-templates")
+    # Pages with text in widgets only have a wrapper of their own.
+    site = F.when(F.col("widgets"), F.concat(host, F.lit(WIDGETS))).otherwise(host)
+    blocks = stage(read_blocks(pages).select("page_id", "url", "blocks", site.alias("host")), "page-blocks")
+    templates = stage(learn_templates(blocks).join(_widget_sites(blocks), "host", "full"), "page-templates")
     own = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("template", text_hash(b)), F.lit(False)))
-    text = F.array_join(F.transform(own, lambda b: b.text), "\n")
+    surrounds = F.col("host").endswith(WIDGETS) & F.col("of_widgets").isNull()
+    text = F.when(surrounds, "").otherwise(F.array_join(F.transform(own, lambda b: b.text), "\n"))
     found = blocks.join(templates, "host", "left").select("page_id", "url", text.alias("text"))
     return found.withColumn("n_chars", F.char_length("text").cast("long"))
 
